@@ -44,32 +44,6 @@ def _item_counts(sets: DataFrame, level: str) -> DataFrame:
     return sets.select(F.explode(LEVEL_SETS[level]).alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def _gram_cells(batches):
-    """Non-zero cells of ``M^T M`` for each Arrow batch of index arrays."""
-    for pdf in batches:
-        lists = pdf["idx"].to_numpy()
-        lens = np.fromiter((len(v) for v in lists), dtype=np.int64, count=len(lists))
-        if lens.sum() == 0:
-            continue
-        flat = np.concatenate([np.asarray(v, dtype=np.int64) for v in lists if len(v)])
-        width = int(flat.max()) + 1
-        if width <= DENSE_ITEMS:
-            rows = np.repeat(np.arange(len(lists)), lens)
-            incidence = np.zeros((len(lists), width), dtype=np.float32)
-            incidence[rows, flat] = 1.0
-            gram = incidence.T @ incidence
-            i, j = np.nonzero(gram)
-            counts = gram[i, j]
-        else:
-            ends = np.cumsum(lens)
-            codes = np.concatenate(
-                [(v[:, None] * width + v[None, :]).ravel() for v in np.split(flat, ends[:-1]) if len(v)]
-            )
-            cells, counts = np.unique(codes, return_counts=True)
-            i, j = cells // width, cells % width
-        yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "n": np.rint(counts).astype(np.int64)})
-
-
 def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = None) -> DataFrame:
     """Item and pair basket counts at one level: ``(lhs, rhs, pair_count)``, diagonal included.
 
@@ -77,6 +51,36 @@ def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = No
     pairing (the A-priori bound: a pair is never more frequent than either of
     its items), which keeps the matrix as small as the frequent items.
     """
+    def gram_cells(batches):
+        """Non-zero cells of ``M^T M`` for each Arrow batch of index arrays.
+
+        Defined inside :func:`cooccurrence` so that Spark ships it by value:
+        executors need numpy and pandas, not this package.
+        """
+        for pdf in batches:
+            lists = pdf["idx"].to_numpy()
+            lens = np.fromiter((len(v) for v in lists), dtype=np.int64, count=len(lists))
+            if lens.sum() == 0:
+                continue
+            flat = np.concatenate([np.asarray(v, dtype=np.int64) for v in lists if len(v)])
+            width = int(flat.max()) + 1
+            if width <= dense_items:
+                rows = np.repeat(np.arange(len(lists)), lens)
+                incidence = np.zeros((len(lists), width), dtype=np.float32)
+                incidence[rows, flat] = 1.0
+                gram = incidence.T @ incidence
+                i, j = np.nonzero(gram)
+                counts = gram[i, j]
+            else:
+                ends = np.cumsum(lens)
+                codes = np.concatenate(
+                    [(v[:, None] * width + v[None, :]).ravel() for v in np.split(flat, ends[:-1]) if len(v)]
+                )
+                cells, counts = np.unique(codes, return_counts=True)
+                i, j = cells // width, cells % width
+            yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "n": np.rint(counts).astype(np.int64)})
+
+    dense_items = DENSE_ITEMS
     counts = _item_counts(sets, level)
     if min_item_count is not None:
         counts = counts.filter(F.col("baskets") >= min_item_count)
@@ -90,7 +94,7 @@ def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = No
     )
     cells = (
         indexed.filter(F.size("idx") > 0)
-        .mapInPandas(_gram_cells, "i int, j int, n long")
+        .mapInPandas(gram_cells, "i int, j int, n long")
         .groupBy("i", "j")
         .agg(F.sum("n").alias("pair_count"))
     )

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.ordering import score_order
+from cartwise.functions.ordering import rounded_score, score_order
 
 SCORED = ["customer_id", "product", "subclass", "class", "score"]
 
@@ -133,27 +133,58 @@ def product_slots(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.select("product", "subclass", "class", F.row_number().over(order).alias("pos"))
 
 
-def subclass_winners(scored: DataFrame, slots: DataFrame, history: DataFrame, cap: int) -> DataFrame:
-    """For each scored ``(customer, subclass)``, its first ``cap`` products the customer has not bought.
+def _purchase_prefix(history: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per ``(customer, subclass)`` bought: how many products, and how many form an unbroken prefix.
 
-    If the customer bought ``m`` products of the subclass, the winners lie in
-    the first ``m + cap`` positions, so only those positions are generated
-    and the purchased ones removed by an anti join. Rows grow with purchases,
-    not with the catalogue.
+    With the customer's purchased positions ``p_1 < p_2 < ...`` numbered
+    ``k = 1, 2, ...``, the purchases with ``p_k = k`` are exactly the leading
+    run ``1..j``, so the first unbought product sits at position ``j + 1``.
     """
     bought = history.select("customer_id", "product").join(slots.select("product", "subclass", "pos"), "product")
-    bought_counts = bought.groupBy("customer_id", "subclass").agg(F.count("*").alias("bought"))
+    k = F.row_number().over(Window.partitionBy("customer_id", "subclass").orderBy("pos"))
+    return (
+        bought.withColumn("_k", k)
+        .groupBy("customer_id", "subclass")
+        .agg(F.count("*").alias("bought"), F.count_if(F.col("pos") == F.col("_k")).alias("prefix"))
+    )
+
+
+def subclass_winners(scored: DataFrame, slots: DataFrame, history: DataFrame, cap: int, class_cap: int) -> DataFrame:
+    """For each scored ``(customer, subclass)`` that can still be accepted, its first ``cap`` unbought products.
+
+    A subclass the customer bought out is dropped first. Then, per customer
+    and class, a subclass with ``class_cap`` or more remaining subclasses
+    scoring strictly higher is dropped: their first products all come earlier
+    in the ranking and fill the class. For ``cap = 1`` the winner's position
+    follows from the purchase prefix (:func:`_purchase_prefix`) with no
+    expansion. For larger caps, if the customer bought ``m`` products of the
+    subclass, its winners lie in the first ``m + cap`` positions; only those
+    are generated and the purchased ones removed by an anti join. Rows grow
+    with purchases, not with the catalogue.
+    """
+    prefix = _purchase_prefix(history, slots)
     sizes = slots.groupBy("subclass").agg(F.count("*").alias("size"))
-    reach = F.least(F.col("size"), F.coalesce(F.col("bought"), F.lit(0)) + F.lit(cap)).cast("int")
-    positions = (
-        scored.join(bought_counts, ["customer_id", "subclass"], "left")
+    open_subclasses = (
+        scored.join(prefix, ["customer_id", "subclass"], "left")
         .join(sizes, "subclass")
-        .select("customer_id", "subclass", "class", "score", F.explode(F.sequence(F.lit(1), reach)).alias("pos"))
-    )
-    free = positions.join(bought.select("customer_id", "subclass", "pos"), ["customer_id", "subclass", "pos"], "left_anti")
-    first = free.withColumn("_n", F.row_number().over(Window.partitionBy("customer_id", "subclass").orderBy("pos"))).filter(
-        F.col("_n") <= cap
+        .withColumn("bought", F.coalesce(F.col("bought"), F.lit(0)))
+        .withColumn("prefix", F.coalesce(F.col("prefix"), F.lit(0)))
+        .filter(F.col("bought") < F.col("size"))
     )
+    within_class = Window.partitionBy("customer_id", "class").orderBy(rounded_score().desc_nulls_last())
+    reachable = open_subclasses.withColumn("_class_rank", F.rank().over(within_class)).filter(F.col("_class_rank") <= class_cap)
+    if cap == 1:
+        first = reachable.withColumn("pos", (F.col("prefix") + 1).cast("int"))
+    else:
+        bought = history.select("customer_id", "product").join(slots.select("product", "subclass", "pos"), "product")
+        reach = F.least(F.col("size"), F.col("bought") + F.lit(cap)).cast("int")
+        positions = reachable.select(
+            "customer_id", "subclass", "class", "score", F.explode(F.sequence(F.lit(1), reach)).alias("pos")
+        )
+        free = positions.join(bought.select("customer_id", "subclass", "pos"), ["customer_id", "subclass", "pos"], "left_anti")
+        first = free.withColumn("_n", F.row_number().over(Window.partitionBy("customer_id", "subclass").orderBy("pos"))).filter(
+            F.col("_n") <= cap
+        )
     return first.join(slots.select("subclass", "pos", "product"), ["subclass", "pos"]).select(*SCORED)
 
 
@@ -185,17 +216,19 @@ def filler_candidates(positives: DataFrame, fillers: DataFrame, class_cap: int)
     ones they score positively on; so the first ``class_cap + k`` filler
     subclasses of ``c`` suffice, ``k`` being their positive subclasses in
     ``c``. The filler order is one array bounded by the subclass count
-    (a scalar subquery), filtered per customer in the JVM.
+    (a scalar subquery); each customer filters it with two map lookups.
     """
     listing = fillers.agg(F.collect_list(F.struct("subclass", "class", "tier", "cpos")).alias("f")).scalar()
-    per_customer = positives.groupBy("customer_id").agg(F.collect_list(F.struct("subclass", "class")).alias("scored"))
-
+    per_class = positives.groupBy("customer_id", "class").agg(F.collect_list("subclass").alias("subclasses"))
+    per_customer = per_class.groupBy("customer_id").agg(
+        F.flatten(F.collect_list("subclasses")).alias("scored"),
+        F.map_from_entries(F.collect_list(F.struct("class", F.size("subclasses")))).alias("per_class"),
+    )
     def keep(e: Column) -> Column:
-        seen = F.exists("scored", lambda p: p["subclass"] == e["subclass"])
-        in_class = F.size(F.filter("scored", lambda q: q["class"] == e["class"]))
-        return (~seen) & (e["cpos"] <= F.lit(class_cap) + in_class)
-
-    picked = per_customer.select("customer_id", "scored", listing.alias("_fillers")).select(
+        unscored = ~F.array_contains(F.col("scored"), e["subclass"])
+        reachable = e["cpos"] <= F.lit(class_cap) + F.coalesce(F.try_element_at(F.col("per_class"), e["class"]), F.lit(0))
+        return unscored & reachable
+    picked = per_customer.select("customer_id", "scored", "per_class", listing.alias("_fillers")).select(
         "customer_id", F.explode(F.filter("_fillers", keep)).alias("e")
     )
     return picked.select(
@@ -219,7 +252,7 @@ def candidate_products(
     slots = product_slots(taxonomy)
     fillers = filler_candidates(positives, filler_subclasses(dimension, weights, slots), class_cap)
     scored = positives.select("customer_id", "subclass", "class", "score").unionByName(fillers)
-    return subclass_winners(scored, slots, history, subclass_cap)
+    return subclass_winners(scored, slots, history, subclass_cap, class_cap)
 
 
 def explain_recommendations(recommended: DataFrame, vectors: DataFrame, weights: DataFrame) -> DataFrame:

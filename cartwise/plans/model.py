@@ -21,7 +21,7 @@ from cartwise.operators import baskets as B
 from cartwise.operators import rules as R
 from cartwise.operators import scoring as S
 from cartwise.operators import vectors as V
-from cartwise.session import job_folder, stage_table
+from cartwise.session import stage_folder, stage_table
 from cartwise.sources import feeds
 from cartwise.sources.taxonomy import ValidatedTaxonomy, parse_taxonomy, subclass_dimension
 
@@ -77,12 +77,14 @@ class BasketModel:
         taxonomy: DataFrame,
         params: RecommenderParams = RecommenderParams(),
         materialize: bool = True,
+        staged: tuple[str, ...] = (),
     ):
         self.spark = categorized.sparkSession
         self.materialize = materialize
-        self.stage_root = job_folder(self.spark, "stage", uuid.uuid4().hex) if materialize else None
+        self.stage_root = stage_folder(self.spark) if materialize else None
         self._categorized = categorized
         self._taxonomy = taxonomy
+        self._staged = set(staged)
         self.params = params
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -98,11 +100,11 @@ class BasketModel:
 
     @cached_property
     def categorized(self) -> DataFrame:
-        return self.keep(self._categorized)
+        return self._categorized if "categorized" in self._staged else self.keep(self._categorized)
 
     @cached_property
     def taxonomy(self) -> DataFrame:
-        return self.keep(self._taxonomy)
+        return self._taxonomy if "taxonomy" in self._staged else self.keep(self._taxonomy)
 
     # -- population -------------------------------------------------------
     @cached_property
@@ -159,15 +161,15 @@ class BasketModel:
     # -- vectors ----------------------------------------------------------
     @cached_property
     def dimension(self) -> DataFrame:
-        return self.keep(subclass_dimension(self.taxonomy))
+        return subclass_dimension(self.taxonomy)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return self.keep(V.subclass_vocabulary(self.categorized))
+        return V.subclass_vocabulary(self.categorized)
 
     @cached_property
     def counts(self) -> DataFrame:
-        return self.keep(V.customer_subclass_counts(self.categorized))
+        return V.customer_subclass_counts(self.categorized)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -269,10 +271,15 @@ class FeedTables:
         """Identified baskets of both channels, one row each, with ``event_ts``."""
         return feeds.distinct_baskets(feeds.basket_rows(self.basket_lines, self.web_orders))
 
-    def categorized(self, baskets: DataFrame | None = None) -> DataFrame:
-        return B.categorize_items(self.baskets if baskets is None else baskets, self.taxonomy.products)
+    def categorized(self, baskets: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
+        products = self.taxonomy.products if products is None else products
+        return B.categorize_items(self.baskets if baskets is None else baskets, products)
 
     def model(
         self, params: RecommenderParams = RecommenderParams(), baskets: DataFrame | None = None, materialize: bool = True
     ) -> BasketModel:
-        return BasketModel(self.categorized(baskets), self.taxonomy.products, params, materialize)
+        """The model over these tables; with ``materialize`` the validated taxonomy is staged first."""
+        products = self.taxonomy.products
+        if materialize:
+            products = stage_table(products, stage_folder(products.sparkSession))
+        return BasketModel(self.categorized(baskets, products), products, params, materialize, staged=("taxonomy",))

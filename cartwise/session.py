@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +37,8 @@ def stage_table(df: DataFrame, root: str) -> DataFrame:
     path = f"{root}/t{next(_STAGE_IDS):04d}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_folder(spark: SparkSession) -> str:
+    """A fresh folder for the intermediate tables of one job run."""
+    return job_folder(spark, "stage", uuid.uuid4().hex)
