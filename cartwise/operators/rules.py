@@ -124,9 +124,8 @@ def pair_rules(sets: DataFrame, level: str, n_baskets: Column, min_support: floa
     ``pair_count / lhs_count >= min_confidence``; both bounds are inclusive.
     """
     bound = min_count(min_support, n_baskets)
-    cells = cooccurrence(sets, level, min_item_count=bound)
-    singles = cells.filter(F.col("lhs") == F.col("rhs")).select(F.col("lhs").alias("item"), F.col("pair_count").alias("count"))
-    pairs = cells.filter(F.col("lhs") != F.col("rhs"))
+    singles = _item_counts(sets, level).filter(F.col("baskets") >= bound).select("item", F.col("baskets").alias("count"))
+    pairs = cooccurrence(sets, level, min_item_count=bound).filter(F.col("lhs") != F.col("rhs"))
     lhs_counts = singles.select(F.col("item").alias("lhs"), F.col("count").alias("lhs_count"))
     rhs_counts = singles.select(F.col("item").alias("rhs"), F.col("count").alias("rhs_count"))
     n = n_baskets.cast("double")

@@ -22,14 +22,25 @@ BASKET_COLUMNS = ["basket_id", "customer_id", "channel", "event_ts", "items"]
 def read_baskets(lines: DataFrame) -> DataFrame:
     """One row per distinct till basket: ``(basket_id, customer_id, items)``.
 
-    Redelivered copies collapse to one row; the line is parsed after the
-    collapse, so each basket is parsed once. Anonymous baskets keep a null
-    customer.
+    Redelivered copies collapse to one row (see :func:`fold_copies`); the
+    line is parsed after the collapse, so each basket is parsed once.
+    Anonymous baskets keep a null customer.
     """
-    one = lines.select("basket_id", "customer_id", "line").dropDuplicates(["basket_id"])
+    one = fold_copies(lines.select("basket_id", "customer_id", "line"))
     return one.select("basket_id", "customer_id", split_items("line").alias("items"))
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``basket_id``, each column the least value among the basket's copies.
+
+    Copies agree in everything but arrival time, so this is any copy; where a
+    redelivery lost a value (a null customer), the known value is kept, and
+    the choice never depends on arrival order or on how input is split.
+    """
+    others = [c for c in rows.columns if c != "basket_id"]
+    return rows.groupBy("basket_id").agg(*[F.min(c).alias(c) for c in others])
+
+
 def basket_ids(lines_with_position: DataFrame) -> DataFrame:
     """Number stored rows by their position: ``(line_index, line, basket_id)``.
 
@@ -76,7 +87,7 @@ def pseudo_customer(basket_id: Column, seed: int, n: int) -> Column:
 
 def assign_customers(lines: DataFrame, seed: int = 0, n: int = 1000) -> DataFrame:
     """Give every distinct till basket a customer: ``(basket_id, customer_id, pseudo)``."""
-    one = lines.select("basket_id", "customer_id").dropDuplicates(["basket_id"])
+    one = fold_copies(lines.select("basket_id", "customer_id"))
     pseudo = F.col("customer_id").isNull()
     return one.select(
         "basket_id",
@@ -86,7 +97,11 @@ def assign_customers(lines: DataFrame, seed: int = 0, n: int = 1000) -> DataFram
 
 
 def till_basket_rows(lines: DataFrame, identified_only: bool = True) -> DataFrame:
-    """Till rows in the common basket shape, one per delivered row (copies kept)."""
+    """Till rows in the common basket shape, one per delivered row (copies kept).
+
+    ``items`` holds the raw comma-separated fields; :func:`distinct_baskets`
+    cleans them once per basket.
+    """
     rows = lines
     if identified_only:
         rows = rows.filter(F.col("customer_id").isNotNull())
@@ -95,18 +110,18 @@ def till_basket_rows(lines: DataFrame, identified_only: bool = True) -> DataFram
         "customer_id",
         F.lit(STORE).alias("channel"),
         F.col("checkout_ts").alias("event_ts"),
-        split_items("line").alias("items"),
+        F.split("line", ",", -1).alias("items"),
     )
 
 
 def web_basket_rows(orders: DataFrame) -> DataFrame:
-    """Web orders that were not cancelled, in the common basket shape (copies kept)."""
+    """Web orders that were not cancelled, in the common basket shape (copies kept, items raw)."""
     return orders.filter(F.col("status") != F.lit("cancelled")).select(
         F.col("order_id").alias("basket_id"),
         "customer_id",
         F.lit(WEB).alias("channel"),
         F.col("placed_ts").alias("event_ts"),
-        clean_items("groceries").alias("items"),
+        F.col("groceries").alias("items"),
     )
 
 
@@ -119,13 +134,15 @@ def basket_rows(lines: DataFrame, orders: DataFrame | None) -> DataFrame:
 
 
 def distinct_baskets(rows: DataFrame) -> DataFrame:
-    """Collapse delivered copies to one row per ``basket_id``.
+    """Collapse delivered copies to one row per ``basket_id`` and clean the items.
 
-    Copies agree in every carried column, so any copy gives the same row. This
-    is the single shuffle of the basket side: everything keyed by basket
-    downstream reuses its partitioning.
+    Copies are folded by :func:`fold_copies`. This is the single shuffle of
+    the basket side: everything keyed by basket downstream reuses its
+    partitioning on ``basket_id``.
     """
-    return rows.dropDuplicates(["basket_id"])
+    return fold_copies(rows).select(
+        *[clean_items("items").alias("items") if c == "items" else F.col(c) for c in rows.columns]
+    )
 
 
 def all_baskets(lines: DataFrame, orders: DataFrame | None) -> DataFrame:

@@ -1,4 +1,5 @@
 -- One row per distinct till basket with cleaned items.
-SELECT DISTINCT ON (basket_id) basket_id, customer_id,
-       list_filter(list_transform(str_split(line, ','), lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), lambda x: x <> '') AS items
+SELECT basket_id, min(customer_id) AS customer_id,
+       list_filter(list_transform(str_split(min(line), ','), lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), lambda x: x <> '') AS items
 FROM basket_lines
+GROUP BY basket_id
