@@ -107,24 +107,34 @@ def rank_products(candidates: DataFrame) -> DataFrame:
     )
 
 
-def diversify(candidates: DataFrame, subclass_cap: int = 1, class_cap: int = 2, limit: int | None = None) -> DataFrame:
+def diversify(
+    candidates: DataFrame,
+    subclass_cap: int = 1,
+    class_cap: int = 2,
+    limit: int | None = None,
+    subclass_capped: bool = False,
+) -> DataFrame:
     """Accept candidates in rank order with at most ``subclass_cap`` per subclass and ``class_cap`` per class.
 
     Rejected candidates use no quota. Subclasses nest in classes, so the walk
     equals three windows, each computed after the previous filter: the
     subclass cap, the class cap over the survivors, then the position among
-    the accepted (``accepted_rank``), optionally cut at ``limit``.
+    the accepted (``accepted_rank``), optionally cut at ``limit``. With
+    ``subclass_capped`` the candidates already hold at most ``subclass_cap``
+    products per subclass and the first window is skipped.
     """
     order = score_order()
     by_subclass = Window.partitionBy("customer_id", "subclass").orderBy(*order)
     by_class = Window.partitionBy("customer_id", "class").orderBy(*order)
     by_customer = Window.partitionBy("customer_id").orderBy(*order)
-    kept = candidates.withColumn("_in_subclass", F.row_number().over(by_subclass)).filter(F.col("_in_subclass") <= subclass_cap)
+    kept = candidates
+    if not subclass_capped:
+        kept = kept.withColumn("_in_subclass", F.row_number().over(by_subclass)).filter(F.col("_in_subclass") <= subclass_cap)
     kept = kept.withColumn("_in_class", F.row_number().over(by_class)).filter(F.col("_in_class") <= class_cap)
     kept = kept.withColumn("accepted_rank", F.row_number().over(by_customer).cast("int"))
     if limit is not None:
         kept = kept.filter(F.col("accepted_rank") <= limit)
-    return kept.drop("_in_subclass", "_in_class")
+    return kept.drop("_in_subclass", "_in_class", "_class_rank")
 
 
 def product_slots(taxonomy: DataFrame) -> DataFrame:
@@ -215,27 +225,43 @@ def filler_candidates(positives: DataFrame, fillers: DataFrame, class_cap: int)
     their zero-score subclasses are the class's filler subclasses minus the
     ones they score positively on; so the first ``class_cap + k`` filler
     subclasses of ``c`` suffice, ``k`` being their positive subclasses in
-    ``c``. The filler order is one array bounded by the subclass count
-    (a scalar subquery); each customer filters it with two map lookups.
+    ``c``. Two cases:
+
+    * ``k = 0``: the class's first ``class_cap`` fillers, the same for every
+      such customer. They form one small array (at most ``class_cap`` per
+      class, a scalar subquery), filtered per customer by the classes it
+      scores in.
+    * ``0 < k <`` the class's size: an equi-join of ``(customer, class, k)``
+      with the class's fillers, minus the customer's positive subclasses.
+      Classes where every subclass scores positive have no fillers and are
+      skipped.
     """
-    listing = fillers.agg(F.collect_list(F.struct("subclass", "class", "tier", "cpos")).alias("f")).scalar()
-    per_class = positives.groupBy("customer_id", "class").agg(F.collect_list("subclass").alias("subclasses"))
-    per_customer = per_class.groupBy("customer_id").agg(
-        F.flatten(F.collect_list("subclasses")).alias("scored"),
-        F.map_from_entries(F.collect_list(F.struct("class", F.size("subclasses")))).alias("per_class"),
+    per_class = positives.groupBy("customer_id", "class").agg(F.count("*").alias("k"))
+    class_sizes = fillers.groupBy("class").agg(F.count("*").alias("class_size"))
+    partly = per_class.join(class_sizes, "class").filter(F.col("k") < F.col("class_size"))
+    from_partly = (
+        partly.join(fillers, "class")
+        .filter(F.col("cpos") <= F.lit(class_cap) + F.col("k"))
+        .select("customer_id", "subclass", "class", "tier")
+        .join(positives.select("customer_id", "subclass"), ["customer_id", "subclass"], "left_anti")
+    )
+    defaults = (
+        fillers.filter(F.col("cpos") <= class_cap)
+        .agg(F.collect_list(F.struct("subclass", "class", "tier")).alias("d"))
+        .scalar()
     )
-    def keep(e: Column) -> Column:
-        unscored = ~F.array_contains(F.col("scored"), e["subclass"])
-        reachable = e["cpos"] <= F.lit(class_cap) + F.coalesce(F.try_element_at(F.col("per_class"), e["class"]), F.lit(0))
-        return unscored & reachable
-    picked = per_customer.select("customer_id", "scored", "per_class", listing.alias("_fillers")).select(
-        "customer_id", F.explode(F.filter("_fillers", keep)).alias("e")
+    scored_classes = per_class.groupBy("customer_id").agg(F.collect_list("class").alias("scored"))
+    from_untouched = (
+        scored_classes.select("customer_id", "scored", defaults.alias("_defaults"))
+        .select("customer_id", F.explode(F.filter("_defaults", lambda e: ~F.array_contains(F.col("scored"), e["class"]))).alias("e"))
+        .select("customer_id", "e.subclass", "e.class", "e.tier")
     )
+    picked = from_partly.unionByName(from_untouched)
     return picked.select(
         "customer_id",
-        F.col("e.subclass").alias("subclass"),
-        F.col("e.class").alias("class"),
-        F.when(F.col("e.tier") == 0, F.lit(0.0)).otherwise(F.lit(None).cast("double")).alias("score"),
+        "subclass",
+        "class",
+        F.when(F.col("tier") == 0, F.lit(0.0)).otherwise(F.lit(None).cast("double")).alias("score"),
     )
 
 

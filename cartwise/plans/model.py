@@ -242,8 +242,10 @@ class BasketModel:
     def recommendations(self) -> DataFrame:
         """Up to ``list_size`` products per customer: ``(customer_id, rank, product, subclass, class, score)``."""
         p = self.params
-        pool = self.bounded_candidates if p.grid_free else self.candidates
-        picked = S.diversify(pool, p.subclass_cap, p.class_cap, limit=p.list_size)
+        if p.grid_free:
+            picked = S.diversify(self.bounded_candidates, p.subclass_cap, p.class_cap, p.list_size, subclass_capped=True)
+        else:
+            picked = S.diversify(self.candidates, p.subclass_cap, p.class_cap, p.list_size)
         return picked.select(
             "customer_id", F.col("accepted_rank").alias("rank"), "product", "subclass", "class", "score"
         )
