@@ -45,7 +45,7 @@ def canonical(value, digits: int = 6):
     if isinstance(value, (list, tuple)):
         return tuple(canonical(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, canonical(v, digits)) for k, v in value.items()))
+        return tuple(canonical(v, digits) for v in value.values())
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
