@@ -45,6 +45,11 @@ def _model(spark: SparkSession, data_dir: str, params: RecommenderParams = DEFAU
     return feed_tables(spark, data_dir).model(params)
 
 
+def quarantine_conflicts(spark: SparkSession, data_dir: str, tables: FeedTables) -> None:
+    """Publish the taxonomy entries removed by validation as the quarantine table of ``data_dir``."""
+    sinks.publish(tables.taxonomy.conflicts, job_folder(spark, "taxonomy_conflicts", data_dir))
+
+
 def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.taxonomy_levels(tax.read_taxonomy(load(spark, data_dir, "taxonomy_lines")))
 
@@ -76,7 +81,10 @@ def classified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_tables(spark, data_dir).taxonomy.products
+    """The validated taxonomy; the removed entries are written to the quarantine table."""
+    tables = feed_tables(spark, data_dir)
+    quarantine_conflicts(spark, data_dir, tables)
+    return tables.taxonomy.products
 
 
 def taxonomy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +183,10 @@ def active_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _model(spark, data_dir).rules
+    """Mine both rule levels, quarantine taxonomy conflicts, and publish the rules table."""
+    tables = feed_tables(spark, data_dir)
+    quarantine_conflicts(spark, data_dir, tables)
+    rules = tables.model(DEFAULT).rules
     return sinks.publish_and_read(rules, job_folder(spark, "mine_basket_rules", data_dir))
 
 
@@ -262,7 +273,11 @@ def diversify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).recommendations
+    """The flagship job: quarantine taxonomy conflicts, build the lists, publish the recommendations table."""
+    tables = feed_tables(spark, data_dir)
+    quarantine_conflicts(spark, data_dir, tables)
+    recs = tables.model(DEFAULT).recommendations
+    return sinks.publish_and_read(recs, job_folder(spark, "recommend", data_dir))
 
 
 def recommend_no_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +292,9 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the lists from all baskets and atomically replace both result tables."""
-    m = _model(spark, data_dir)
+    tables = feed_tables(spark, data_dir)
+    quarantine_conflicts(spark, data_dir, tables)
+    m = tables.model(DEFAULT)
     root = job_folder(spark, "refresh_recommendations", data_dir)
     recs = sinks.publish_and_read(m.recommendations, f"{root}/recommendations")
     sinks.publish(Rep.recommendation_lists(recs, m.customers), f"{root}/lists")

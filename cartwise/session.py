@@ -17,10 +17,21 @@ _STAGE_IDS = itertools.count()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).
+    Only a local-mode session without the setting gets a fresh temporary
+    folder of its own, recorded in the session so that every job of the
+    session uses it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="cartwise-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -36,7 +47,7 @@ def stage_table(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``root`` and return a DataFrame reading it back."""
     path = f"{root}/t{next(_STAGE_IDS):04d}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage_folder(spark: SparkSession) -> str:
