@@ -267,17 +267,19 @@ def filler_candidates(positives: DataFrame, fillers: DataFrame, class_cap: int)
 
 def candidate_products(
     positives: DataFrame,
-    dimension: DataFrame,
-    weights: DataFrame,
-    taxonomy: DataFrame,
+    fillers: DataFrame,
+    slots: DataFrame,
     history: DataFrame,
     subclass_cap: int,
     class_cap: int,
 ) -> DataFrame:
-    """Every product that a capped walk of a customer's full ranking could accept, with its score."""
-    slots = product_slots(taxonomy)
-    fillers = filler_candidates(positives, filler_subclasses(dimension, weights, slots), class_cap)
-    scored = positives.select("customer_id", "subclass", "class", "score").unionByName(fillers)
+    """Every product that a capped walk of a customer's full ranking could accept, with its score.
+
+    ``slots`` are the numbered products (:func:`product_slots`) and
+    ``fillers`` the filler order (:func:`filler_subclasses`).
+    """
+    filler_rows = filler_candidates(positives, fillers, class_cap)
+    scored = positives.select("customer_id", "subclass", "class", "score").unionByName(filler_rows)
     return subclass_winners(scored, slots, history, subclass_cap, class_cap)
 
 

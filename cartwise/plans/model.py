@@ -231,12 +231,19 @@ class BasketModel:
     def positives(self) -> DataFrame:
         return self.keep(S.positive_scores(self.vectors, self.weights, self.dimension))
 
+    @cached_property
+    def slots(self) -> DataFrame:
+        """Taxonomy products numbered inside their subclass, read by several steps."""
+        return self.keep(S.product_slots(self.taxonomy))
+
+    @cached_property
+    def fillers(self) -> DataFrame:
+        return self.keep(S.filler_subclasses(self.dimension, self.weights, self.slots))
+
     @cached_property
     def bounded_candidates(self) -> DataFrame:
         p = self.params
-        return S.candidate_products(
-            self.positives, self.dimension, self.weights, self.taxonomy, self.history, p.subclass_cap, p.class_cap
-        )
+        return S.candidate_products(self.positives, self.fillers, self.slots, self.history, p.subclass_cap, p.class_cap)
 
     @cached_property
     def recommendations(self) -> DataFrame:
