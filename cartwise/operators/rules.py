@@ -44,12 +44,15 @@ def _item_counts(sets: DataFrame, level: str) -> DataFrame:
     return sets.select(F.explode(LEVEL_SETS[level]).alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = None) -> DataFrame:
-    """Item and pair basket counts at one level: ``(lhs, rhs, pair_count)``, diagonal included.
-
-    ``min_item_count`` optionally drops items below a support count before
-    pairing (the A-priori bound: a pair is never more frequent than either of
-    its items), which keeps the matrix as small as the frequent items.
+def cooccurrence(sets: DataFrame, bounds: dict[str, Column | None]) -> DataFrame:
+    """Item and pair basket counts: ``(level, lhs, rhs, pair_count)``, diagonal (item counts) included.
+
+    ``bounds`` names the levels to count and, per level, an optional minimum
+    item count: items below it are dropped before pairing (the A-priori
+    bound: a pair is never more frequent than either of its items), which
+    keeps the matrix as small as the frequent items. All levels share one
+    pass: each basket's items of every level get indexes in one space, and
+    cells joining two levels are discarded.
     """
     def gram_cells(batches):
         """Non-zero cells of ``M^T M`` for each Arrow batch of index arrays.
@@ -81,16 +84,24 @@ def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = No
             yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "n": np.rint(counts).astype(np.int64)})
 
     dense_items = DENSE_ITEMS
-    counts = _item_counts(sets, level)
-    if min_item_count is not None:
-        counts = counts.filter(F.col("baskets") >= min_item_count)
-    index = counts.select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("idx"))
-    lookup = index.agg(F.map_from_entries(F.collect_list(F.struct("item", "idx"))).alias("m")).scalar()
-    indexed = sets.select(LEVEL_SETS[level], lookup.alias("_lookup")).select(
-        F.filter(
-            F.transform(LEVEL_SETS[level], lambda x: F.try_element_at(F.col("_lookup"), x)),
-            lambda v: v.isNotNull(),
-        ).alias("idx")
+    counts = None
+    for level, bound in bounds.items():
+        part = _item_counts(sets, level).withColumn("level", F.lit(level))
+        if bound is not None:
+            part = part.filter(F.col("baskets") >= bound)
+        counts = part if counts is None else counts.unionByName(part)
+    index = counts.select(
+        "level", "item", (F.row_number().over(Window.orderBy("level", "item")) - 1).alias("idx")
+    )
+    key = F.concat_ws("\u0001", F.col("level"), F.col("item"))
+    lookup = index.agg(F.map_from_entries(F.collect_list(F.struct(key, F.col("idx")))).alias("m")).scalar()
+    def lookup_at(level: str):
+        prefix = F.lit(level + "\u0001")
+        return lambda x: F.try_element_at(F.col("_lookup"), F.concat(prefix, x))
+
+    per_level = [F.transform(LEVEL_SETS[level], lookup_at(level)) for level in bounds]
+    indexed = sets.select(*{LEVEL_SETS[level] for level in bounds}, lookup.alias("_lookup")).select(
+        F.filter(F.concat(*per_level), lambda v: v.isNotNull()).alias("idx")
     )
     cells = (
         indexed.filter(F.size("idx") > 0)
@@ -98,18 +109,19 @@ def cooccurrence(sets: DataFrame, level: str, min_item_count: Column | None = No
         .groupBy("i", "j")
         .agg(F.sum("n").alias("pair_count"))
     )
-    names_l = index.select(F.col("idx").alias("i"), F.col("item").alias("lhs"))
-    names_r = index.select(F.col("idx").alias("j"), F.col("item").alias("rhs"))
-    return cells.join(names_l, "i").join(names_r, "j").select("lhs", "rhs", "pair_count")
+    names_l = index.select(F.col("idx").alias("i"), F.col("level"), F.col("item").alias("lhs"))
+    names_r = index.select(F.col("idx").alias("j"), F.col("level").alias("rhs_level"), F.col("item").alias("rhs"))
+    return (
+        cells.join(names_l, "i")
+        .join(names_r, "j")
+        .filter(F.col("level") == F.col("rhs_level"))
+        .select("level", "lhs", "rhs", "pair_count")
+    )
 
 
 def item_pair_counts(sets: DataFrame) -> DataFrame:
     """Ordered pairs of distinct items seen together, at both levels: ``(level, lhs, rhs, pair_count)``."""
-    parts = [
-        cooccurrence(sets, level).filter(F.col("lhs") != F.col("rhs")).select(F.lit(level).alias("level"), "*")
-        for level in (CLASS, SUBCLASS)
-    ]
-    return parts[0].unionByName(parts[1])
+    return cooccurrence(sets, {CLASS: None, SUBCLASS: None}).filter(F.col("lhs") != F.col("rhs"))
 
 
 def min_count(min_support: float, n_baskets: Column) -> Column:
@@ -123,9 +135,16 @@ def pair_rules(sets: DataFrame, level: str, n_baskets: Column, min_support: floa
     A rule holds when ``pair_count >= ceil(min_support * N)`` and
     ``pair_count / lhs_count >= min_confidence``; both bounds are inclusive.
     """
+    cells = cooccurrence(sets, {level: min_count(min_support, n_baskets)})
+    return rules_from_cells(cells, level, n_baskets, min_support, min_confidence)
+
+
+def rules_from_cells(cells: DataFrame, level: str, n_baskets: Column, min_support: float, min_confidence: float) -> DataFrame:
+    """Pair rules of one level from co-occurrence cells whose diagonal holds the item counts."""
     bound = min_count(min_support, n_baskets)
-    singles = _item_counts(sets, level).filter(F.col("baskets") >= bound).select("item", F.col("baskets").alias("count"))
-    pairs = cooccurrence(sets, level, min_item_count=bound).filter(F.col("lhs") != F.col("rhs"))
+    at_level = cells.filter(F.col("level") == F.lit(level))
+    singles = at_level.filter(F.col("lhs") == F.col("rhs")).select(F.col("lhs").alias("item"), F.col("pair_count").alias("count"))
+    pairs = at_level.filter(F.col("lhs") != F.col("rhs"))
     lhs_counts = singles.select(F.col("item").alias("lhs"), F.col("count").alias("lhs_count"))
     rhs_counts = singles.select(F.col("item").alias("rhs"), F.col("count").alias("rhs_count"))
     n = n_baskets.cast("double")
@@ -236,8 +255,10 @@ def frequent_pair_counts(sets: DataFrame, n_baskets: Column, min_support: float
     ``epsilon * N``; every pair reaching ``ceil(min_support * N)`` is reported.
     """
     floor = min_count(max(min_support - epsilon, 0.0), n_baskets)
-    cells = cooccurrence(sets, SUBCLASS, min_item_count=floor)
-    return cells.filter((F.col("lhs") != F.col("rhs")) & (F.col("pair_count") >= min_count(min_support, n_baskets)))
+    cells = cooccurrence(sets, {SUBCLASS: floor})
+    return cells.filter((F.col("lhs") != F.col("rhs")) & (F.col("pair_count") >= min_count(min_support, n_baskets))).select(
+        "lhs", "rhs", "pair_count"
+    )
 
 
 def sample_baskets(sets: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

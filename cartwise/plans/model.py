@@ -130,10 +130,20 @@ class BasketModel:
         return self.keep(B.purchase_history(self.categorized))
 
     # -- rules ------------------------------------------------------------
+    @cached_property
+    def pair_cells(self) -> DataFrame:
+        """Item and frequent-pair counts of both levels from one co-occurrence pass."""
+        p = self.params
+        bounds = {
+            R.CLASS: R.min_count(p.class_min_support, self.n_baskets),
+            R.SUBCLASS: R.min_count(p.subclass_min_support, self.n_baskets),
+        }
+        return self.keep(R.cooccurrence(self.sets, bounds))
+
     def _rules(self, level: str, support: float, confidence: float) -> DataFrame:
         if not self.params.use_rules:
             return R.empty_rules(self.spark)
-        return R.pair_rules(self.sets, level, self.n_baskets, support, confidence)
+        return R.rules_from_cells(self.pair_cells, level, self.n_baskets, support, confidence)
 
     @cached_property
     def class_rules(self) -> DataFrame:
