@@ -23,7 +23,7 @@ Two ways lead to ranked lists:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.ordering import rounded_score, score_order

@@ -10,7 +10,6 @@ FP-Growth, used only by the multi-antecedent rule tables.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 

@@ -1,8 +1,5 @@
 """Parsing of the raw feeds and the taxonomy, including dirty input (all rows are made up for the tests)."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from cartwise.sources import feeds
 from cartwise.sources import taxonomy as tax
 from tests import fixtures
