@@ -15,6 +15,8 @@ from cartwise.llm.words import ALPHANUMERIC, find_words, mix, range_hashes, slic
 #: Steps of a walk, and the steps whose symbols make up a key, for each repetition.
 STEPS = 10
 SAMPLES = ((0, 2, 4, 6, 9), (0, 1, 3, 5, 8), (0, 2, 3, 7, 9))
+#: Walks over fewer words of an item are not indexed unless it has no better: a few frequent words occur everywhere.
+FAR = 6
 #: Items searched in one pass over the documents, which bounds the index that each task gets.
 ITEMS_PER_PASS = 20_000
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -29,8 +31,8 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(words.data + np.uint64(1), words.starts, words.ends), words.first
 
 
-def walk_keys(codes: np.ndarray, repetition: int) -> np.ndarray:
-    """The sampled symbols of the random walk that starts at each word, as one hash.
+def walk_keys(codes: np.ndarray, repetition: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled symbols of the random walk that starts at each word, as one hash, and how far the walk gets.
 
     This is the embedding of edit distance into Hamming distance: step j puts
     out the current word, then moves on by one word or stays, as a random bit of
@@ -44,7 +46,7 @@ def walk_keys(codes: np.ndarray, repetition: int) -> np.ndarray:
             key = key * np.uint64(0x9E3779B97F4A7C15) + padded[at]
             key ^= key >> np.uint64(29)
         at += (moves[at] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-    return key
+    return key, at - np.arange(len(codes))
 
 
 def edit_search(item: list[int], text: list[int], most: int) -> tuple[int, int] | None:
@@ -86,10 +88,11 @@ class ItemIndex:
         codes, first = word_codes(pa.array(texts, pa.string()))
         index = cls(np.array(ids, np.int64), np.split(codes, first[1:-1]), [], [], [], [])
         for repetition in range(len(SAMPLES)):
-            keys = [walk_keys(c, repetition)[: len(c) - STEPS + 1] for c in index.codes]  # walks that stay inside
-            item = np.repeat(np.arange(len(keys)), list(map(len, keys)))
-            offset = np.concatenate([np.arange(len(k)) for k in keys])
-            keys = np.concatenate(keys)
+            walks = [[x[: len(c) - STEPS + 1] for x in walk_keys(c, repetition)] for c in index.codes]  # those that stay inside
+            offset = [np.flatnonzero(far >= min(FAR, far.max())) for _, far in walks]
+            item = np.repeat(np.arange(len(walks)), list(map(len, offset)))
+            keys = np.concatenate([keys[at] for (keys, _), at in zip(walks, offset, strict=True)])
+            offset = np.concatenate(offset)
             order = np.argsort(keys, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
@@ -102,7 +105,7 @@ class ItemIndex:
         """Distinct (item, word at which it would start) whose keys meet a key of the text, one in four neighbouring places."""
         found = []
         for repetition, (keys, seen) in enumerate(zip(self.keys, self.seen, strict=True)):
-            own = walk_keys(codes, repetition)
+            own, _ = walk_keys(codes, repetition)
             at = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
             low, high = (np.searchsorted(keys, own[at], side) for side in ("left", "right"))
             n = high - low
