@@ -51,15 +51,17 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``; a null text counts as empty."""
+    """``doc_id``, ``content`` (hash of the text) and ``fingerprint`` (long) of every row; a null text counts as empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 values = fingerprints_of(part.column("text"), shingle).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values)], ["doc_id", "fingerprint"])
+                columns = [part.column("doc_id"), part.column("content"), pa.array(values)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
+    return keyed.mapInArrow(compute, "doc_id long, content long, fingerprint long")
 
 
 class _Forest:
@@ -126,7 +128,10 @@ def index_and_link(values: np.ndarray, items: np.ndarray, cells: list[int], most
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id``, the least ``doc_id`` linked through close fingerprints.
+    """``doc_id``, ``content``, ``fingerprint`` (long) and the group of each row of ``docs``.
+
+    ``root`` names the group; ``component_id`` is its least ``doc_id``. A group
+    is all that is linked through close fingerprints.
 
     Two fingerprints link when at most ``most`` (1 to 4) bits differ. Then at
     least 8 - ``most`` of their 8 bytes agree, position by position. The
@@ -166,5 +171,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     groups = components(listed.mapInArrow(link, "a long, b long"))
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     rooted = least.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.drop("doc_id").join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    return prints.join(named, "fingerprint").select("doc_id", "content", "fingerprint", "root", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
+    """One row of each group of :func:`near_duplicates`, the one with the least ``doc_id`` (null last), with all columns."""
+    groups = near_duplicates(docs, shingle, most)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "content")).alias("kept"))
+    kept = first.select(F.xxhash64("kept.doc_id", "kept.content").alias("kept row"))
+    keyed = docs.withColumn("row key", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return keyed.join(kept, F.col("row key") == F.col("kept row"), "left_semi").dropDuplicates(["row key"]).drop("row key")
