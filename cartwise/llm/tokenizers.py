@@ -8,6 +8,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 #: Parts of a text that byte-level tokenizers always encode independently: letters up to white space or
 #: punctuation, else all up to white space, each with the white space before it.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -15,7 +17,9 @@ _PIECE = re.compile(rf"\s*[{_LETTERS}]+(?![^\s.,;:!?*$%&#|])|\s*\S+|\s+")
 #: White space to Python, but not to the tokenizers' patterns.
 _ODD = re.compile("[\x1c-\x1f]")
 #: Entries in each of the memo's two generations.
-MEMO_ENTRIES = 250_000
+MEMO_ENTRIES = 180_000
+#: Characters whose lower case may depend on the library or the letters around.
+_UNUSUAL = re.compile("[^\x00-\u024f]")
 _loaded: dict = {}
 
 
@@ -26,7 +30,8 @@ class Tokens:
     text are handled as the library does by default. If the tokenizer splits its
     input into words before it merges, the library encodes each word once and a
     bounded memo keeps the result; else it gets whole texts. When the memo is
-    full, the words met since it last was stay and the others go.
+    full, the words met since it last was stay and the others go. Tokenizers
+    that ignore white space or case, which a trial shows, need fewer entries.
     """
 
     def __init__(self, path: str):
@@ -36,7 +41,7 @@ class Tokens:
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
-            self._by_word = False
+            self._by_word = self._drops_space = self._drops_case = False
         else:
             from tokenizers import Tokenizer
 
@@ -46,17 +51,58 @@ class Tokens:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+            same = lambda a, b: self._by_word and self._encode([a]) == self._encode([b])
+            self._drops_space, self._drops_case = same("\n a  b\t", "a b"), same("aB É", "ab é")
+            # Tokens that end a word or, where white space counts, that begin with a space.
+            self._edge = np.zeros(model.get_vocab_size(), bool)
+            self._edge[[i for t, i in model.get_vocab().items() if (t.endswith("</w>") if self._drops_space else t.startswith("Ġ"))]] = True
+            self._special = [t.content for t in model.get_added_tokens_decoder().values()]
+        self._plain = re.compile(rf"[{_LETTERS}]+" if self._drops_space else rf" [{_LETTERS}]+" if self._by_word else r"\b\B")
         self._memo: dict[str, object] = {}
         self._older: dict[str, object] = {}
+        self._words: dict[str, object] = {}
+
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        """Encode single words as one text, which saves the library's work for every call, and cut the ids between them."""
+        if not words:
+            return []
+        ids = self._encode([(" " if self._drops_space else "").join(words)])[0]
+        edge = np.flatnonzero(self._edge[ids])
+        cuts = [0, *(edge + 1).tolist()] if self._drops_space else [*edge.tolist(), len(ids)]
+        if len(cuts) != len(words) + 1:
+            return self._encode(words)
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _words_of(self, text: str) -> list[str]:
+        if _ODD.search(text):
+            return [text]
+        if self._drops_case and not _UNUSUAL.search(text):
+            lower = text.lower()
+            if not any(s in lower for s in self._special):
+                text = lower
+        return text.split()
 
     def _each(self, texts: list[str], made: Callable[[list[int]], object], total: Callable[[Iterable], object]) -> list:
+        if not self._drops_space:
+            return self._from_pieces(texts, made, total)
+        split = list(map(self._words_of, texts))
+        if len(self._words) > MEMO_ENTRIES:
+            self._words.clear()
+        new = list(set().union(*split) - self._words.keys())
+        self._words.update(zip(new, self._from_pieces(new, made, total), strict=True))
+        return [total(map(self._words.__getitem__, words)) for words in split]
+
+    def _from_pieces(self, texts: list[str], made: Callable[[list[int]], object], total: Callable[[Iterable], object]) -> list:
         parts = [_PIECE.findall(t) if self._by_word and not _ODD.search(t) else [t] for t in texts]
         if len(self._memo) > MEMO_ENTRIES:
             self._older, self._memo = self._memo, {}
         wanted = set().union(*parts) - self._memo.keys()
         self._memo.update((w, self._older[w]) for w in wanted & self._older.keys())
-        new = list(wanted - self._older.keys())
-        self._memo.update(zip(new, map(made, self._encode(new)), strict=True))
+        new = wanted - self._older.keys()
+        plain = list(filter(self._plain.fullmatch, new))
+        rest = list(new.difference(plain))
+        self._memo.update(zip(rest, map(made, self._encode(rest)), strict=True))
+        self._memo.update(zip(plain, map(made, self._encode_plain(plain)), strict=True))
         return [total(map(self._memo.__getitem__, p)) for p in parts]
 
     def counts(self, texts: list[str]) -> list[int]:
