@@ -96,26 +96,14 @@ def recommendation_lists(recommendations: DataFrame, customers: DataFrame) -> Da
     )
 
 
-def approx_customers_per_subclass(categorized: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per subclass from HyperLogLog++ sketches, exact where the count is small.
+def approx_customers_per_subclass(categorized: DataFrame) -> DataFrame:
+    """Distinct customers per subclass, exactly.
 
-    Sketches are merged per subclass in fixed memory. Subclasses whose
-    estimate is below ``exact_below`` are recounted exactly -- their distinct
-    ``(subclass, customer)`` pairs are few by definition -- so small counts are
-    exact and large ones carry the sketch's relative error ``rsd``.
+    Repeats are dropped before the shuffle, which then carries at most one row
+    per customer and subclass from each task, so a sketch would save little.
     """
-    pairs = categorized.select("subclass", "customer_id")
-    estimates = pairs.groupBy("subclass").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < exact_below).select("subclass")
-    exact = (
-        pairs.join(small, "subclass", "left_semi")
-        .distinct()
-        .groupBy("subclass")
-        .agg(F.count("*").alias("exact"))
-    )
-    return estimates.join(exact, "subclass", "left").select(
-        "subclass", F.coalesce("exact", "estimate").cast("long").alias("customers")
-    )
+    pairs = categorized.select("subclass", "customer_id").distinct()
+    return pairs.groupBy("subclass").agg(F.count("customer_id").alias("customers"))
 
 
 def approx_basket_size_quantiles(categorized: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -13,20 +13,18 @@ antecedents use MLlib's distributed FP-Growth.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import stage_table
+
 CLASS = "class"
 SUBCLASS = "subclass"
 LEVEL_SETS = {CLASS: "classes", SUBCLASS: "subclasses"}
 
-# Largest item index for which a task builds a dense incidence matrix; wider
-# item universes switch to sorted pair codes per batch.
-DENSE_ITEMS = 4096
-
 RULE_COLUMNS = ["lhs", "rhs", "pair_count", "lhs_count", "support", "confidence", "lift"]
 
 
@@ -48,75 +46,21 @@ def cooccurrence(sets: DataFrame, bounds: dict[str, Column | None]) -> DataFrame
     """Item and pair basket counts: ``(level, lhs, rhs, pair_count)``, diagonal (item counts) included.
 
     ``bounds`` names the levels to count and, per level, an optional minimum
-    item count: items below it are dropped before pairing (the A-priori
-    bound: a pair is never more frequent than either of its items), which
-    keeps the matrix as small as the frequent items. All levels share one
-    pass: each basket's items of every level get indexes in one space, and
-    cells joining two levels are discarded.
+    item count, which both items of a pair must reach. Pairs are generated
+    basket by basket and counted before the shuffle, so a task sends each pair
+    once however many baskets hold it.
     """
-    def gram_cells(batches):
-        """Non-zero cells of ``M^T M`` for each Arrow batch of index arrays.
-
-        Defined inside :func:`cooccurrence` so that Spark ships it by value:
-        executors need numpy and pandas, not this package.
-        """
-        for pdf in batches:
-            lists = pdf["idx"].to_numpy()
-            lens = np.fromiter((len(v) for v in lists), dtype=np.int64, count=len(lists))
-            if lens.sum() == 0:
-                continue
-            flat = np.concatenate([np.asarray(v, dtype=np.int64) for v in lists if len(v)])
-            width = int(flat.max()) + 1
-            if width <= dense_items:
-                rows = np.repeat(np.arange(len(lists)), lens)
-                incidence = np.zeros((len(lists), width), dtype=np.float32)
-                incidence[rows, flat] = 1.0
-                gram = incidence.T @ incidence
-                i, j = np.nonzero(gram)
-                counts = gram[i, j]
-            else:
-                ends = np.cumsum(lens)
-                codes = np.concatenate(
-                    [(v[:, None] * width + v[None, :]).ravel() for v in np.split(flat, ends[:-1]) if len(v)]
-                )
-                cells, counts = np.unique(codes, return_counts=True)
-                i, j = cells // width, cells % width
-            yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "n": np.rint(counts).astype(np.int64)})
-
-    dense_items = DENSE_ITEMS
-    counts = None
+    counted = []
     for level, bound in bounds.items():
-        part = _item_counts(sets, level).withColumn("level", F.lit(level))
+        items = LEVEL_SETS[level]
+        pairs = sets.select(items, F.explode(items).alias("lhs")).select("lhs", F.explode(items).alias("rhs"))
+        cells = pairs.groupBy("lhs", "rhs").agg(F.count("*").alias("pair_count"))
         if bound is not None:
-            part = part.filter(F.col("baskets") >= bound)
-        counts = part if counts is None else counts.unionByName(part)
-    index = counts.select(
-        "level", "item", (F.row_number().over(Window.orderBy("level", "item")) - 1).alias("idx")
-    )
-    key = F.concat_ws("\u0001", F.col("level"), F.col("item"))
-    lookup = index.agg(F.map_from_entries(F.collect_list(F.struct(key, F.col("idx")))).alias("m")).scalar()
-    def lookup_at(level: str):
-        prefix = F.lit(level + "\u0001")
-        return lambda x: F.try_element_at(F.col("_lookup"), F.concat(prefix, x))
-
-    per_level = [F.transform(LEVEL_SETS[level], lookup_at(level)) for level in bounds]
-    indexed = sets.select(*{LEVEL_SETS[level] for level in bounds}, lookup.alias("_lookup")).select(
-        F.filter(F.concat(*per_level), lambda v: v.isNotNull()).alias("idx")
-    )
-    cells = (
-        indexed.filter(F.size("idx") > 0)
-        .mapInPandas(gram_cells, "i int, j int, n long")
-        .groupBy("i", "j")
-        .agg(F.sum("n").alias("pair_count"))
-    )
-    names_l = index.select(F.col("idx").alias("i"), F.col("level"), F.col("item").alias("lhs"))
-    names_r = index.select(F.col("idx").alias("j"), F.col("level").alias("rhs_level"), F.col("item").alias("rhs"))
-    return (
-        cells.join(names_l, "i")
-        .join(names_r, "j")
-        .filter(F.col("level") == F.col("rhs_level"))
-        .select("level", "lhs", "rhs", "pair_count")
-    )
+            frequent = _item_counts(sets, level).filter(F.col("baskets") >= bound)
+            for side in ("lhs", "rhs"):
+                cells = cells.join(frequent.select(F.col("item").alias(side)), side, "left_semi")
+        counted.append(cells.select(F.lit(level).alias("level"), "lhs", "rhs", "pair_count"))
+    return reduce(DataFrame.unionByName, counted)
 
 
 def item_pair_counts(sets: DataFrame) -> DataFrame:
@@ -265,3 +209,22 @@ def sample_baskets(sets: DataFrame, fraction: float, seed: int = 0) -> DataFrame
     """A deterministic Bernoulli sample of baskets: each basket is kept when its hash falls below ``fraction``."""
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("basket_id")), F.lit(1_000_000)) / F.lit(1_000_000.0)
     return sets.filter(draw < F.lit(float(fraction)))
+
+
+def companions(categorized: DataFrame, most: int = 10) -> DataFrame:
+    """Per product, the ``most`` others with the highest cosine similarity over baskets: ``(product, rank, companion, pair_count, similarity)``.
+
+    Pairs that share a single basket are left out as chance. Ties go to the
+    companion's name.
+    """
+    baskets = categorized.groupBy("basket_id").agg(F.collect_set("product").alias("items"))
+    pairs = baskets.select("items", F.explode("items").alias("product")).select("product", F.explode("items").alias("companion"))
+    cells = stage_table(pairs.groupBy("product", "companion").agg(F.count("*").alias("pair_count")))
+    alone = cells.filter("product = companion")
+    joined = cells.filter("product != companion and pair_count > 1")
+    for side in ("product", "companion"):
+        joined = joined.join(alone.select(F.col("product").alias(side), F.col("pair_count").alias(f"{side}_baskets")), side)
+    scored = joined.withColumn("similarity", F.col("pair_count") / F.sqrt(F.col("product_baskets") * F.col("companion_baskets")))
+    order = Window.partitionBy("product").orderBy(F.round("similarity", 9).desc(), "companion")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+    return ranked.select("product", "rank", "companion", "pair_count", "similarity")

@@ -103,7 +103,7 @@ def rank_products(candidates: DataFrame) -> DataFrame:
     """1-based rank per customer: rounded score descending, nulls last, then product ascending."""
     order = Window.partitionBy("customer_id").orderBy(*score_order())
     return candidates.select(
-        "customer_id", F.row_number().over(order).alias("rank"), "product", "subclass", "class", "score"
+        "customer_id", F.row_number().over(order).cast("long").alias("rank"), "product", "subclass", "class", "score"
     )
 
 
@@ -308,3 +308,15 @@ def explain_recommendations(recommended: DataFrame, vectors: DataFrame, weights:
             F.when(F.col("_dot") != 0, F.col("_top") / F.col("_dot")).alias("contribution"),
         )
     )
+
+
+def popular_products(
+    customers: DataFrame, categorized: DataFrame, subclass_cap: int = 1, class_cap: int = 2, list_size: int = 10
+) -> DataFrame:
+    """One list for all of ``customers``: products by number of buyers, with the caps of :func:`diversify`."""
+    buyers = categorized.groupBy("product", "subclass", "class").agg(F.count_distinct("customer_id").alias("customers"))
+    candidates = buyers.select(F.lit(0).alias("customer_id"), "*", F.col("customers").cast("double").alias("score"))
+    picked = diversify(candidates, subclass_cap, class_cap, list_size)
+    entry = F.struct(F.col("accepted_rank").alias("rank"), "product", "subclass", "class", "customers")
+    best = picked.agg(F.sort_array(F.collect_list(entry)).alias("list"))  # list_size entries at most
+    return customers.select("customer_id", F.explode(best.scalar()).alias("e")).select("customer_id", "e.*")

@@ -10,7 +10,9 @@ rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from cartwise.operators import scoring as S
 from cartwise.operators import vectors as V
 from cartwise.plans import ingest
 from cartwise.plans.model import ORDER_TABLE_PARAMS, BasketModel, FeedTables, RecommenderParams
-from cartwise.session import job_folder
+from cartwise.session import job_folder, stage_table
 from cartwise.sources import feeds, sinks, taxonomy as tax
 from cartwise.sources.orders import order_item_rows, part_taxonomy
 from cartwise.sources.tables import load, read_table, table_path
@@ -44,9 +46,13 @@ def _model(spark: SparkSession, data_dir: str, params: RecommenderParams = DEFAU
     return feed_tables(spark, data_dir).model(params)
 
 
-def quarantine_conflicts(spark: SparkSession, data_dir: str, tables: FeedTables) -> None:
+def _taxonomy(spark: SparkSession, data_dir: str) -> tax.ValidatedTaxonomy:
+    return tax.parse_taxonomy(load(spark, data_dir, "taxonomy_lines"))
+
+
+def quarantine_conflicts(spark: SparkSession, data_dir: str, taxonomy: tax.ValidatedTaxonomy) -> None:
     """Publish the taxonomy entries removed by validation as the quarantine table of ``data_dir``."""
-    sinks.publish(tables.taxonomy.conflicts, job_folder(spark, "taxonomy_conflicts", data_dir))
+    sinks.publish(taxonomy.conflicts, job_folder(spark, "taxonomy_conflicts", data_dir))
 
 
 def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +87,13 @@ def classified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated taxonomy; the removed entries are written to the quarantine table."""
-    tables = feed_tables(spark, data_dir)
-    quarantine_conflicts(spark, data_dir, tables)
-    return tables.taxonomy.products
+    taxonomy = _taxonomy(spark, data_dir)
+    quarantine_conflicts(spark, data_dir, taxonomy)
+    return taxonomy.products
 
 
 def taxonomy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_tables(spark, data_dir).taxonomy.conflicts
+    return _taxonomy(spark, data_dir).conflicts
 
 
 def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,7 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subclass_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tax.subclass_dimension(feed_tables(spark, data_dir).taxonomy.products)
+    return tax.subclass_dimension(_taxonomy(spark, data_dir).products)
 
 
 def all_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +190,7 @@ def active_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine both rule levels, quarantine taxonomy conflicts, and publish the rules table."""
     tables = feed_tables(spark, data_dir)
-    quarantine_conflicts(spark, data_dir, tables)
+    quarantine_conflicts(spark, data_dir, tables.taxonomy)
     rules = tables.model(DEFAULT).rules
     return sinks.publish_and_read(rules, job_folder(spark, "mine_basket_rules", data_dir))
 
@@ -201,13 +207,13 @@ def approx_subclass_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sampled_subclass_rules(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 0) -> DataFrame:
-    """Subclass pair rules mined on a deterministic sample of the categorized baskets."""
-    m = _model(spark, data_dir)
-    sample = m.keep(R.sample_baskets(m.sets, fraction, seed))
-    n = F.lit(sample.count()).cast("long")
-    return R.pair_rules(sample, R.SUBCLASS, n, 0.01, 0.4).select(
-        "*", n.alias("sample_baskets"), F.lit(float(fraction)).alias("fraction")
-    )
+    """Subclass pair rules of a deterministic sample of baskets, drawn by id before anything is parsed."""
+    tables = feed_tables(spark, data_dir)
+    lines = R.sample_baskets(tables.basket_lines, fraction, seed)
+    web = R.sample_baskets(tables.web_orders.withColumnRenamed("order_id", "basket_id"), fraction, seed)
+    m = replace(tables, basket_lines=lines, web_orders=web.withColumnRenamed("basket_id", "order_id")).model()
+    rules = R.pair_rules(m.sets, R.SUBCLASS, m.n_baskets, 0.01, 0.4)
+    return rules.select("*", m.n_baskets.cast("long").alias("sample_baskets"), F.lit(float(fraction)).alias("fraction"))
 
 
 # -- vectors ----------------------------------------------------------------
@@ -252,7 +258,7 @@ def customer_top_interests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scores and lists -------------------------------------------------------
 def subclass_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).subclass_scores
+    return _model(spark, data_dir).subclass_scores.select("customer_id", "subclass", "score")
 
 
 def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +280,7 @@ def diversify(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: quarantine taxonomy conflicts, build the lists, publish the recommendations table."""
     tables = feed_tables(spark, data_dir)
-    quarantine_conflicts(spark, data_dir, tables)
+    quarantine_conflicts(spark, data_dir, tables.taxonomy)
     recs = tables.model(DEFAULT).recommendations
     return sinks.publish_and_read(recs, job_folder(spark, "recommend", data_dir))
 
@@ -292,7 +298,7 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the lists from all baskets and atomically replace both result tables."""
     tables = feed_tables(spark, data_dir)
-    quarantine_conflicts(spark, data_dir, tables)
+    quarantine_conflicts(spark, data_dir, tables.taxonomy)
     m = tables.model(DEFAULT)
     root = job_folder(spark, "refresh_recommendations", data_dir)
     recs = sinks.publish_and_read(m.recommendations, f"{root}/recommendations")
@@ -338,6 +344,21 @@ def recommend_with_pseudo_customers(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product page: the ten products that most typically share a basket with the product."""
+    return R.companions(feed_tables(spark, data_dir).categorized(), most=10)
+
+
+def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most popular products, spread over subclasses and classes, for every customer without a known purchase."""
+    tables = feed_tables(spark, data_dir)
+    categorized = stage_table(tables.categorized())
+    known = [load(spark, data_dir, "loyalty_cards"), tables.basket_lines, tables.web_orders]
+    customers = reduce(DataFrame.union, [t.select("customer_id") for t in known]).filter("customer_id is not null").distinct()
+    newcomers = customers.join(categorized.select("customer_id"), "customer_id", "left_anti")
+    return S.popular_products(newcomers, categorized, DEFAULT.subclass_cap, DEFAULT.class_cap, DEFAULT.list_size)
+
+
 # -- reports over the feeds ---------------------------------------------------
 def late_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Rep.late_baskets(load(spark, data_dir, "basket_lines"))
@@ -345,7 +366,7 @@ def late_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, table_path(data_dir, "basket_lines"), BASKET_LINES, "basket_lines")
-    return Rep.feed_quality_report(lines, feed_tables(spark, data_dir).taxonomy.products)
+    return Rep.feed_quality_report(lines, _taxonomy(spark, data_dir).products)
 
 
 def approx_customers_per_subclass(spark: SparkSession, data_dir: str) -> DataFrame:

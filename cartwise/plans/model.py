@@ -42,16 +42,11 @@ class RecommenderParams:
     def without_rules(self) -> "RecommenderParams":
         return replace(self, use_rules=False)
 
-    @property
-    def grid_free(self) -> bool:
-        """Whether the bounded candidate set is exact for these weights.
-
-        It needs every weight non-negative and the own-subclass weight
-        positive, so that a subclass the customer bought always scores above
-        zero.
-        """
+    def __post_init__(self) -> None:
+        """Weights must let a subclass that the customer bought always score above zero; the bounded candidates rely on it."""
         w = self.weights
-        return w.own_subclass > 0 and min(w.same_class, w.subclass_rule, w.class_rule) >= 0
+        if w.own_subclass <= 0 or min(w.same_class, w.subclass_rule, w.class_rule) < 0:
+            raise ValueError("the own-subclass weight must be positive and no weight negative")
 
 
 ORDER_TABLE_PARAMS = RecommenderParams(
@@ -258,10 +253,7 @@ class BasketModel:
     def recommendations(self) -> DataFrame:
         """Up to ``list_size`` products per customer: ``(customer_id, rank, product, subclass, class, score)``."""
         p = self.params
-        if p.grid_free:
-            picked = S.diversify(self.bounded_candidates, p.subclass_cap, p.class_cap, p.list_size, subclass_capped=True)
-        else:
-            picked = S.diversify(self.candidates, p.subclass_cap, p.class_cap, p.list_size)
+        picked = S.diversify(self.bounded_candidates, p.subclass_cap, p.class_cap, p.list_size, subclass_capped=True)
         return picked.select(
             "customer_id", F.col("accepted_rank").alias("rank"), "product", "subclass", "class", "score"
         )

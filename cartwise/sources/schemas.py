@@ -57,7 +57,10 @@ PART = T.StructType(
     ]
 )
 
+LOYALTY_CARDS = T.StructType([T.StructField("customer_id", T.LongType(), False)])
+
 SCHEMAS = {
+    "loyalty_cards": LOYALTY_CARDS,
     "basket_lines": BASKET_LINES,
     "web_orders": WEB_ORDERS,
     "taxonomy_lines": TAXONOMY_LINES,
