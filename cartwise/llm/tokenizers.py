@@ -93,7 +93,12 @@ class Tokens:
         return [total(map(self._words.__getitem__, words)) for words in split]
 
     def _from_pieces(self, texts: list[str], made: Callable[[list[int]], object], total: Callable[[Iterable], object]) -> list:
-        parts = [_PIECE.findall(t) if self._by_word and not _ODD.search(t) else [t] for t in texts]
+        if not self._by_word:
+            parts = [[t] for t in texts]
+        elif _ODD.search("".join(texts)):
+            parts = [[t] if _ODD.search(t) else _PIECE.findall(t) for t in texts]
+        else:
+            parts = list(map(_PIECE.findall, texts))
         if len(self._memo) > MEMO_ENTRIES:
             self._older, self._memo = self._memo, {}
         wanted = set().union(*parts) - self._memo.keys()
@@ -103,7 +108,8 @@ class Tokens:
         rest = list(new.difference(plain))
         self._memo.update(zip(rest, map(made, self._encode(rest)), strict=True))
         self._memo.update(zip(plain, map(made, self._encode_plain(plain)), strict=True))
-        return [total(map(self._memo.__getitem__, p)) for p in parts]
+        known = self._memo
+        return [known[p[0]] if len(p) == 1 else total(map(known.__getitem__, p)) for p in parts]
 
     def counts(self, texts: list[str]) -> list[int]:
         return self._each(texts, len, sum)
