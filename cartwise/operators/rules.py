@@ -1,14 +1,9 @@
 """Support counts and association rules at the class and subclass level.
 
 Mining works on the distinct item sets of categorized baskets. Item and pair
-counts are all that single-antecedent rules need. Pair counts come from a
-co-occurrence (Gram) matrix per task: each Arrow batch of baskets becomes a
-0/1 incidence matrix ``M`` over a dense item index, ``M^T M`` holds the
-batch's item counts on the diagonal and its pair counts elsewhere, and only
-the non-zero cells leave the task. Basket pairs are therefore never emitted
-row by row, the shuffle carries at most one row per item pair per task, and
-the partial counts are summed by a regular aggregation. Rules with several
-antecedents use MLlib's distributed FP-Growth.
+counts are all that single-antecedent rules need; pairs are counted in each
+task before the shuffle. Rules with several antecedents use MLlib's
+distributed FP-Growth.
 """
 
 from __future__ import annotations
