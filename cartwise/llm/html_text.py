@@ -175,7 +175,9 @@ def train_labeller(texts: list[str], pages: int = 3000, rounds: int = 4, seed: i
 
 def fit_labeller(pages: DataFrame, max_pages: int = 200) -> BlockLabeller:
     """Train on layouts filled with the texts of at most ``max_pages`` pages, those whose ids hash lowest."""
-    rows = pages.filter("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages).collect()
+    filled = pages.filter("html is not null").select("page_id", "html")
+    picked = filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages).distinct()
+    rows = filled.join(F.broadcast(picked), "page_id").orderBy("page_id", F.xxhash64("html")).limit(max_pages).collect()
     return train_labeller([b.text for r in rows for b in read_blocks(r.html)])
 
 
