@@ -296,19 +296,19 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the lists from all baskets and atomically replace both result tables."""
+    """Recompute the lists from all baskets and replace both result tables by one commit."""
     tables = feed_tables(spark, data_dir)
     quarantine_conflicts(spark, data_dir, tables.taxonomy)
     m = tables.model(DEFAULT)
-    root = job_folder(spark, "refresh_recommendations", data_dir)
-    recs = sinks.publish_and_read(m.recommendations, f"{root}/recommendations")
-    sinks.publish(Rep.recommendation_lists(recs, m.customers), f"{root}/lists")
-    return recs
+    recs = m.keep(m.recommendations)
+    both = {"recommendations": recs, "lists": Rep.recommendation_lists(recs, m.customers)}
+    path = sinks.publish_together(both, job_folder(spark, "refresh_recommendations", data_dir))
+    return spark.read.schema(recs.schema).parquet(f"{path}/recommendations")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return S.explain_recommendations(m.recommendations, m.vectors, m.weights)
+    return S.explain_recommendations(m.keep(m.recommendations), m.vectors, m.weights)
 
 
 def product_recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,9 +319,10 @@ def product_recommendation_counts(spark: SparkSession, data_dir: str) -> DataFra
 def holdout_hit_rate(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_CUTOFF) -> DataFrame:
     t = feed_tables(spark, data_dir)
     before = F.col("event_ts") < F.lit(cutoff)
-    train = t.model(DEFAULT, baskets=t.baskets.filter(before))
-    test_items = t.categorized(t.baskets.filter(~before))
-    return Rep.holdout_hit_rate(train.recommendations, test_items)
+    baskets = stage_table(t.baskets)
+    train = t.model(DEFAULT, baskets=baskets.filter(before))
+    test_items = t.categorized(baskets.filter(~before), train.taxonomy)
+    return Rep.holdout_hit_rate(train.keep(train.recommendations), train.keep(test_items))
 
 
 def recommend_with_pseudo_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,9 +336,8 @@ def recommend_with_pseudo_customers(spark: SparkSession, data_dir: str) -> DataF
         .join(assigned, "basket_id")
     )
     web = feeds.web_basket_rows(orders).withColumn("pseudo", F.lit(False))
-    baskets = feeds.distinct_baskets(till.unionByName(web))
-    t = FeedTables(lines, orders, load(spark, data_dir, "taxonomy_lines"))
-    model = BasketModel(B.categorize_items(baskets, t.taxonomy.products), t.taxonomy.products, DEFAULT)
+    baskets = stage_table(feeds.distinct_baskets(till.unionByName(web)))
+    model = FeedTables(lines, orders, load(spark, data_dir, "taxonomy_lines")).model(DEFAULT, baskets=baskets)
     pseudo = baskets.groupBy("customer_id").agg(F.bool_or("pseudo").alias("pseudo"))
     return model.recommendations.join(pseudo, "customer_id").select(
         "customer_id", "rank", "product", "subclass", "class", "score", "pseudo"
