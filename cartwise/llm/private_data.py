@@ -1,4 +1,4 @@
-"""Personal data in texts, and the terms nearby that give it away. Built-in functions only."""
+"""Personal data in texts, and the terms that give it away. Built-in functions only."""
 
 from __future__ import annotations
 
@@ -20,9 +20,11 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}(?=[^\p{L}\p{N}])"
-#: Characters on each side of personal data in which a term counts as near.
-NEAR = 80
+#: Bounds of a word, and a term between them.
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+TERM = rf"{_START}\p{{L}}{{4,}}+{_END}"
+#: So many of the most frequent terms are left out before a shuffle if they are too frequent to give anything away.
+COMMON = 20_000
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -31,9 +33,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _matches(text: Column, pattern: str, shift: Column | int = 0) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of all matches; starts add up the lengths of the matches and of the text between."""
-    p, none = F.lit(pattern), F.array().cast(SPANS)
+    p, none = pattern if isinstance(pattern, Column) else F.lit(pattern), F.array().cast(SPANS)
 
     def place(found: Column) -> Column:
         def step(done: Column, i: Column, between: Column) -> Column:
@@ -42,7 +44,7 @@ def _matches(text: Column, pattern: str, shift: Column | int = 0) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
             return F.struct(end.alias("at"), F.array_append(done["spans"], span).cast(SPANS).alias("spans"))
 
-        first = F.struct((F.lit(0) + shift).cast("int").alias("at"), none.alias("spans"))
+        first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
         walk = lambda between: F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, lambda done, i: step(done, i, between))["spans"]
         return F.when(F.size(found) > 0, _let(F.split(text, pattern, -1), walk)).otherwise(none)
 
@@ -73,38 +75,40 @@ def _hint(kind: str, text: Column) -> Column:
     return text.contains({"email": "@", "phone": "+", "ip": ".", "card": ""}[kind])
 
 
-def _near(text: Column, span: Column, kind: str) -> Column:
-    """The terms around a span, each with what it may give away and a hash of the surroundings."""
-    start = F.greatest(span["start"] - NEAR, F.lit(0))
-    padded = F.concat(F.lit("\n"), text, F.lit("\n"))
-    left = F.substring(padded, start + 1, span["start"] - start + 2)
-    right = F.substring(padded, span["end"] + 1, F.lit(NEAR + 2))
-    entity = F.concat(F.lit(f"{kind}:"), F.lower(span["value"]))
-    # The last character of the left part and the first of the right one belong to the span.
-    left = F.concat(F.substring(left, F.lit(1), F.length(left) - 1), F.lit("\n"))
-    right = F.concat(F.lit("\n"), F.substring(right, F.lit(2), F.length(right)))
-    terms = F.concat(_matches(left, TERM, start - 1), _matches(right, TERM, span["end"] - 1))
-    return F.transform(
-        terms,
-        lambda t: F.struct(entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.lower(t["value"]).alias("term"), t["start"].alias("start"), t["end"].alias("end")),
-    )
+def _blank(text: Column) -> Column:
+    """``text`` with spaces in place of all personal data, so that other words keep their positions."""
+    cover = lambda out, s: F.overlay(out, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1)
+    return F.aggregate(F.concat(*map(F.col, PATTERNS)), text, cover)
 
 
 def _key(text: str = "text") -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col(text))
 
 
-def find_private_data(docs: DataFrame, threshold: float = 0.8, least_places: int = 3) -> DataFrame:
+def _telling_terms(texts: DataFrame, terms: DataFrame, common: DataFrame, values: DataFrame, total: int, threshold: float) -> DataFrame:
+    """The terms that give away any value; see :func:`find_private_data`."""
+    # Values found in a single text all meet the same terms, so one stands for all of that text.
+    value = F.when(F.col("n_value") == 1, F.col("key").cast("string")).otherwise(F.col("entity"))
+    values = values.select("key", value.alias("value"), "n_value").distinct()
+    words = texts.filter(F.size(F.concat(*PATTERNS)) > 0).select("key", F.explode("terms").alias("term")).join(common, "term", "left_anti")
+    pairs = values.join(words, "key").groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both"))
+    p = F.col("n_value") / F.lit(total + 1)
+    share = (F.col("n_both") + p) / (F.col("n_term") + 1)
+    return pairs.join(terms, "term").filter(1 - F.log(share) / F.log(p) >= threshold).select("term").distinct()
+
+
+def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``row`` (hash of id and text) and one span list per kind for every row of ``docs`` (``doc_id``, ``text``).
 
     The kinds are those of :data:`PATTERNS` and ``term``. Positions count code
-    points. A term is a word of four letters or more within :data:`NEAR`
-    characters of personal data. It gives the data away if knowing the term
-    removes at least ``threshold`` of the information in meeting that value,
-    pmi(value; term) / -log p(value), with probabilities from the counts of all
-    documents, and if the two meet in at least ``least_places`` different
-    surroundings, so that copies of one text prove nothing. Its span is
-    reported where it stands near that value. A null text counts as empty.
+    points. A term is a word of four letters or more outside personal data. It
+    gives a value away if knowing the term removes at least ``threshold`` of the
+    information in meeting that value, pmi(value; term) / -log p(value). The
+    probabilities come from the counts of all different texts, so copies of one
+    text prove nothing more. p(value | term) is smoothed by one more text with
+    the term, which holds the value as often as any text does: the rarer the
+    term, the less its few texts count. Such terms are reported wherever they
+    stand in texts with personal data. A null text counts as empty.
 
     Every count is aggregated before it is shuffled, so frequent values and
     terms send one row per task.
@@ -114,22 +118,29 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8, least_places: int
         F.when(_hint(k, F.col("text")), F.filter(_matches(F.col("text"), p), _valid(k))).otherwise(F.array().cast(SPANS)).alias(k)
         for k, p in PATTERNS.items()
     ]
-    found = docs.select(F.col("doc_id").cast("long"), text.alias("text")).select("doc_id", _key().alias("row"), "text", *base)
-    near = F.concat(*[F.flatten(F.transform(F.col(k), lambda s, k=k: _near(F.col("text"), s, k))) for k in PATTERNS])
-    found = stage_table(found.select("doc_id", "row", *PATTERNS, near.alias("near")))
-
-    total = docs.count()
-    near_terms = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    places = near_terms.groupBy("entity", "term", "place").agg(F.count_distinct("row").alias("n"))
-    pairs = places.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_places")).filter(F.col("n_places") >= least_places)
-    values = near_terms.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_value"))
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    terms = docs.select(F.explode(words).alias("term")).filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("n_term"))
-    share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    disclosed = 1 - F.log(share) / F.log(F.col("n_value") / F.lit(total + 1))
-    telling = pairs.join(values, "entity").join(terms, "term").filter(disclosed >= threshold).select("entity", "term")
-    spans = near_terms.join(telling, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("term").alias("value")))).alias("term"))
-    return found.drop("near").join(spans, "row", "left").withColumn("term", F.coalesce("term", F.array().cast(SPANS)))
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text")).select("doc_id", _key().alias("row"), F.xxhash64("text").alias("key"))
+    texts = docs.select(text.alias("text")).distinct().select(F.xxhash64("text").alias("key"), "text", *base)
+    texts = stage_table(texts.select("key", *PATTERNS, _blank(F.col("text")).alias("rest")))
+
+    forms = F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))
+    worded = texts.withColumn("terms", F.array_distinct(F.transform(forms, F.lower)))
+    terms = stage_table(worded.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
+    entities = F.concat(*[F.transform(k, lambda s, k=k: F.concat(F.lit(f"{k}:"), F.lower(s["value"]))) for k in PATTERNS])
+    values = texts.select("key", F.explode(F.array_distinct(entities)).alias("entity"))
+    values = stage_table(values.join(values.groupBy("entity").agg(F.count("*").alias("n_value")), "entity"))
+
+    total = texts.count()
+    p = F.col("n_value") / F.lit(total + 1)
+    # A term in more texts than this gives nothing away, even if it stands in every text with the value.
+    most = values.agg(F.max((F.col("n_value") + p) * F.pow(p, F.lit(threshold - 1)))).first()[0] or 0
+    common = terms.filter(F.col("n_term") > most).orderBy(F.desc("n_term")).limit(COMMON).select("term")
+    telling = _telling_terms(worded, terms, common, values, total, threshold)
+    places = texts.filter(F.size(F.concat(*PATTERNS)) > 0).select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
+    places = places.join(common, "term", "left_anti").join(telling, "term").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
+    pattern = F.concat(F.lit(f"{_START}(?:"), F.col("forms"), F.lit(f"){_END}"))
+    spans = F.when(F.col("forms").isNotNull(), _matches(F.col("rest"), pattern)).otherwise(F.array().cast(SPANS))
+    found = texts.join(places, "key", "left").select("key", *PATTERNS, spans.alias("term"))
+    return rows.join(found, "key").select("doc_id", "row", *PATTERNS, "term")
 
 
 def list_spans(*kinds: str) -> Column:
@@ -138,7 +149,7 @@ def list_spans(*kinds: str) -> Column:
     return F.array_join(F.concat(*map(one, kinds)), ",")
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.8, least_places: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with every span of :func:`find_private_data` in ``text`` generalised to its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one, named for the first. Rows, their other
@@ -146,7 +157,7 @@ def sanitise(docs: DataFrame, threshold: float = 0.8, least_places: int = 3) ->
     """
     kinds = [*PATTERNS, "term"]
     tagged = lambda k: F.transform(F.col(k), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{k.upper()}]").alias("tag")))
-    found = find_private_data(docs, threshold, least_places)
+    found = find_private_data(docs, threshold)
     spans = found.select("row", F.sort_array(F.concat(*map(tagged, kinds))).alias("spans")).filter(F.size("spans") > 0).dropDuplicates(["row"])
     renamed = spans.select(F.col("row").alias("span row"), F.col("spans").alias("span list"))
     text = F.col("text")

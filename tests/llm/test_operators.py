@@ -171,6 +171,14 @@ def test_personal_data_and_telling_terms(spark):
     assert clean[1] == "[CARD], 4111111111111112 𝄞 [PHONE]" and clean[3] is None and "Zacharias" not in clean[4]
 
 
+def test_rare_terms_of_one_text_are_judged(spark):
+    # The addresses and names are made up for this test.
+    common = [f"please ask about number {i} today" for i in range(60)]
+    texts = ["please ask Zacharias about desk@shop.example today", *["please ask Quentin about number today"] * 5, *common]
+    clean = [r.text for r in private_data.sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert clean == ["please ask [TERM] about [EMAIL] today", *texts[1:]]
+
+
 PAGE = """<!DOCTYPE html><title>no</title><header><a href=/>Home</a></header><nav><ul><li><a href="/a">One<li><a>Two</a></ul></nav>
 <div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><!-- <p>no</p> --><p>First <b>bo</b>ld&nbsp;text<br>goes   on
 <p>Second one.<script>var t="</p>";</script></p></article><section class="comments"><p>I liked this a lot, thank you for it.</p></section><footer>&copy; us</footer>"""
