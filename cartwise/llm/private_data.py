@@ -22,7 +22,7 @@ PATTERNS = {
 }
 #: Bounds of a word, and a term between them.
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-TERM = rf"{_START}\p{{L}}{{4,}}+{_END}"
+TERM = rf"{_START}\p{{L}}++{_END}"
 #: So many of the most frequent terms are left out before a shuffle if they are too frequent to give anything away.
 COMMON = 20_000
 SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -101,14 +101,15 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``row`` (hash of id and text) and one span list per kind for every row of ``docs`` (``doc_id``, ``text``).
 
     The kinds are those of :data:`PATTERNS` and ``term``. Positions count code
-    points. A term is a word of four letters or more outside personal data. It
-    gives a value away if knowing the term removes at least ``threshold`` of the
-    information in meeting that value, pmi(value; term) / -log p(value). The
-    probabilities come from the counts of all different texts, so copies of one
-    text prove nothing more. p(value | term) is smoothed by one more text with
-    the term, which holds the value as often as any text does: the rarer the
-    term, the less its few texts count. Such terms are reported wherever they
-    stand in texts with personal data. A null text counts as empty.
+    points. A term is a word of letters outside personal data. It gives a value
+    away if knowing the term removes at least ``threshold`` of the information
+    in meeting that value, pmi(value; term) / -log p(value). The probabilities
+    come from the counts of all different texts, so copies of one text prove
+    nothing more. p(value | term) is smoothed by one more text with the term,
+    which holds the value as often as any text does: the rarer the term, the
+    less its few texts count. Such terms are reported wherever they stand, also
+    in texts without the value, since they lead to it. A null text counts as
+    empty.
 
     Every count is aggregated before it is shuffled, so frequent values and
     terms send one row per task.
@@ -133,9 +134,9 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     p = F.col("n_value") / F.lit(total + 1)
     # A term in more texts than this gives nothing away, even if it stands in every text with the value.
     most = values.agg(F.max((F.col("n_value") + p) * F.pow(p, F.lit(threshold - 1)))).first()[0] or 0
-    common = terms.filter(F.col("n_term") > most).orderBy(F.desc("n_term")).limit(COMMON).select("term")
+    common = F.broadcast(terms.filter(F.col("n_term") > most).orderBy(F.desc("n_term")).limit(COMMON).select("term"))
     telling = _telling_terms(worded, terms, common, values, total, threshold)
-    places = texts.filter(F.size(F.concat(*PATTERNS)) > 0).select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
+    places = texts.select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
     places = places.join(common, "term", "left_anti").join(telling, "term").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
     pattern = F.concat(F.lit(f"{_START}(?:"), F.col("forms"), F.lit(f"){_END}"))
     spans = F.when(F.col("forms").isNotNull(), _matches(F.col("rest"), pattern)).otherwise(F.array().cast(SPANS))

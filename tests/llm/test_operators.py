@@ -179,6 +179,14 @@ def test_rare_terms_of_one_text_are_judged(spark):
     assert clean == ["please ask [TERM] about [EMAIL] today", *texts[1:]]
 
 
+def test_telling_terms_are_replaced_wherever_they_stand(spark):
+    # The address and names are made up for this test.
+    far = "please ask about it today " * 20
+    texts = [*[f"desk@shop.example {far}Bo Zacharias {i}" for i in range(3)], "ask Zacharias today", *[f"please ask about it today {i}" for i in range(60)]]
+    clean = [r.text for r in private_data.sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert clean == [*[f"[EMAIL] {far}[TERM] [TERM] {i}" for i in range(3)], "ask [TERM] today", *texts[4:]]
+
+
 PAGE = """<!DOCTYPE html><title>no</title><header><a href=/>Home</a></header><nav><ul><li><a href="/a">One<li><a>Two</a></ul></nav>
 <div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><!-- <p>no</p> --><p>First <b>bo</b>ld&nbsp;text<br>goes   on
 <p>Second one.<script>var t="</p>";</script></p></article><section class="comments"><p>I liked this a lot, thank you for it.</p></section><footer>&copy; us</footer>"""
