@@ -49,6 +49,15 @@ def walk_keys(codes: np.ndarray, repetition: int) -> tuple[np.ndarray, np.ndarra
     return key, at - np.arange(len(codes))
 
 
+def run_keys(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on."""
+    padded, key = np.append(codes, np.zeros(length, np.uint64)), np.zeros(len(codes), np.uint64)
+    for step in range(length):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + padded[step : step + len(codes)]
+        key ^= key >> np.uint64(29)
+    return key
+
+
 def edit_search(item: list[int], text: list[int], most: int) -> tuple[int, int] | None:
     """Least edit distance, at most ``most``, of ``item`` to any stretch of ``text``, and that stretch's end.
 
@@ -74,43 +83,58 @@ def edit_search(item: list[int], text: list[int], most: int) -> tuple[int, int]
 
 @dataclass
 class ItemIndex:
-    """Benchmark items by the keys of the walks from each of their words."""
+    """Benchmark items by the keys of walks from their words and of runs of words, one of which every allowed copy keeps."""
 
     ids: np.ndarray
     codes: list[np.ndarray]
+    most: list[int]
+    lengths: list[int]
     keys: list[np.ndarray]
     item: list[np.ndarray]
     offset: list[np.ndarray]
     seen: list[np.ndarray]
 
     @classmethod
-    def build(cls, ids: list[int], texts: list[str]) -> ItemIndex:
+    def build(cls, ids: list[int], texts: list[str], similarity: float) -> ItemIndex:
         codes, first = word_codes(pa.array(texts, pa.string()))
-        index = cls(np.array(ids, np.int64), np.split(codes, first[1:-1]), [], [], [], [])
+        codes = np.split(codes, first[1:-1])
+        index = cls(np.array(ids, np.int64), codes, [int(len(c) * (1 - similarity) + 1e-9) for c in codes], [], [], [], [], [])
         for repetition in range(len(SAMPLES)):
-            walks = [[x[: len(c) - STEPS + 1] for x in walk_keys(c, repetition)] for c in index.codes]  # those that stay inside
+            walks = [[x[: len(c) - STEPS + 1] for x in walk_keys(c, repetition)] for c in codes]  # those that stay inside
             offset = [np.flatnonzero(far >= min(FAR, far.max())) for _, far in walks]
             item = np.repeat(np.arange(len(walks)), list(map(len, offset)))
-            keys = np.concatenate([keys[at] for (keys, _), at in zip(walks, offset, strict=True)])
-            offset = np.concatenate(offset)
-            order = np.argsort(keys, kind="stable")
-            seen = np.zeros(1 << _FILTER_BITS, bool)
-            seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            for part, x in ((index.keys, keys), (index.item, item), (index.offset, offset)):
-                part.append(x[order])
-            index.seen.append(seen)
+            index._add(np.concatenate([keys[at] for (keys, _), at in zip(walks, offset, strict=True)]), item, np.concatenate(offset))
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for i, (c, most) in enumerate(zip(codes, index.most, strict=True)):
+            cuts = [len(c) * k // (most + 1) for k in range(most + 2)]  # fewer edits than runs leave one run whole
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if end > start:
+                    runs.setdefault(min(end - start, STEPS), []).append((i, start))
+        for length, places in sorted(runs.items()):
+            index.lengths.append(length)
+            item, offset = np.array(places).T
+            index._add(np.array([run_keys(codes[i][at : at + length], length)[0] for i, at in places], np.uint64), item, offset)
         return index
 
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """Distinct (item, word at which it would start) whose keys meet a key of the text, one in four neighbouring places."""
+    def _add(self, keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        seen = np.zeros(1 << _FILTER_BITS, bool)
+        seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
+        for part, x in ((self.keys, keys), (self.item, item), (self.offset, offset)):
+            part.append(x[order])
+        self.seen.append(seen)
+
+    def candidates(self, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Distinct (item, word at which it would start, text) whose keys meet a key of the text, one in four neighbouring places."""
         found = []
-        for repetition, (keys, seen) in enumerate(zip(self.keys, self.seen, strict=True)):
-            own, _ = walk_keys(codes, repetition)
-            at = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (np.searchsorted(keys, own[at], side) for side in ("left", "right"))
+        own = [walk_keys(codes, r)[0] for r in range(len(SAMPLES))] + [run_keys(codes, n) for n in self.lengths]
+        for mine, keys, item, offset, seen in zip(own, self.keys, self.item, self.offset, self.seen, strict=True):
+            at = np.flatnonzero(seen[mine >> np.uint64(64 - _FILTER_BITS)])
+            low, high = (np.searchsorted(keys, mine[at], side) for side in ("left", "right"))
             n = high - low
             entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append(np.stack([self.item[repetition][entry], (np.repeat(at, n) - self.offset[repetition][entry]) // 4 * 4], 1))
+            at = np.repeat(at, n)
+            found.append(np.stack([item[entry], (at - offset[entry]) // 4 * 4, np.searchsorted(first, at, "right") - 1], 1))
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -123,10 +147,11 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     letters and digits, ASCII case is ignored.
 
     Candidates come from locality-sensitive hashing: in each of several
-    repetitions a random walk embeds every item-sized window, and a few sampled
-    steps of it form the key. Every word of an item starts a walk too, so
-    one stretch without an edit anywhere in the item is enough; an exact copy is
-    always found. Each candidate is then verified by its true edit distance.
+    repetitions a random walk embeds the :data:`STEPS` words from each word on,
+    and a few sampled steps of it form the key. Walks can miss copies with many
+    edits, so each item is also cut into one run of words more than the edits
+    allowed: every copy keeps at least one run whole and is found by it. Each
+    candidate is then verified by its true edit distance.
 
     Items under ``least_words`` words are too common as phrases to prove
     anything and are not searched. The documents are read once for every
@@ -145,17 +170,15 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
                 for part in slices(batch, "text"):
                     codes, first = word_codes(part.column("text"))
                     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                    for item, start in index.candidates(codes).tolist():
-                        wanted = index.codes[item]
-                        most = int(len(wanted) * (1 - similarity) + 1e-9)
-                        for doc in {int(np.searchsorted(first, max(p, 0), "right")) - 1 for p in (start, start + 3, start + len(wanted) - 1)}:
-                            if doc >= len(first) - 1 or best.get((doc, item), (1,))[0] == 0:
-                                continue
-                            a, b = max(start - most, first[doc]), min(start + 4 + len(wanted) + most, first[doc + 1])
-                            hit = edit_search(wanted.tolist(), codes[a:b].tolist(), most)
-                            if hit and hit[0] < best.get((doc, item), (most + 1,))[0]:
-                                end = int(a + hit[1] - first[doc])
-                                best[doc, item] = hit[0], max(end - len(wanted), 0), end
+                    for item, start, doc in index.candidates(codes, first).tolist():
+                        wanted, most = index.codes[item], index.most[item]
+                        if best.get((doc, item), (1,))[0] == 0:
+                            continue
+                        a, b = max(start - most, first[doc]), min(start + 4 + len(wanted) + most, first[doc + 1])
+                        hit = edit_search(wanted.tolist(), codes[a:b].tolist(), most)
+                        if hit and hit[0] < best.get((doc, item), (most + 1,))[0]:
+                            end = int(a + hit[1] - first[doc])
+                            best[doc, item] = hit[0], max(end - len(wanted), 0), end
                     ids = part.column("doc_id").to_numpy()
                     rows = [(int(ids[d]), int(index.ids[i]), *x) for (d, i), x in best.items()]
                     yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], arrow_schema)
@@ -170,5 +193,5 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
         sizes = np.diff(word_codes(pa.array([t for _, t in codes], pa.string()))[1])
         codes = [x for x, n in zip(codes, sizes, strict=True) if n >= max(least_words, STEPS)]
         if codes:
-            result = result.union(docs.mapInArrow(search(ItemIndex.build(*map(list, zip(*codes, strict=True)))), schema))
+            result = result.union(docs.mapInArrow(search(ItemIndex.build(*map(list, zip(*codes, strict=True)), similarity)), schema))
     return result.groupBy("doc_id", "item_id").agg(F.min(F.struct("distance", "start", "end")).alias("m")).select("doc_id", "item_id", "m.*")

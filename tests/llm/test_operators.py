@@ -157,6 +157,27 @@ def test_contaminated_documents_are_found_despite_edits(spark):
     assert decontamination.find_contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_every_copy_with_the_most_edits_allowed_is_found(spark):
+    # Items and their edited copies are made up for this test.
+    pick = np.random.default_rng(5)
+    items = [[f"w{i}x{k}" for k in range(15 + i % 45)] for i in range(450)]
+    copies = []
+    for item in items:
+        gone = set(pick.choice(len(item), len(item) // 5, replace=False).tolist())
+        copies.append(" ".join("other" if k in gone else w for k, w in enumerate(item)))
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_contaminated(documents(spark, list(enumerate(copies))), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
+
+
+def test_a_copy_without_its_ends_is_found_between_other_texts(spark):
+    item = [f"w{i}" for i in range(40)]
+    texts = [(1, words(80, 2)), (2, " ".join(item[4:-4])), (3, words(80, 3))]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_contaminated(documents(spark, texts).coalesce(1), bench).collect()
+    assert [(r.doc_id, r.distance) for r in found] == [(2, 8)]
+
+
 def test_personal_data_and_telling_terms(spark):
     # All addresses, numbers and the person's name are made up for this test.
     texts = ["a@b.co_c@d.org 001.2.3.255.9 1.2.3.400", "4111 1111-1111 1111, 4111111111111112 𝄞 +1 (499) 555-6503", "", None]
