@@ -98,10 +98,10 @@ class ItemIndex:
     def build(cls, ids: list[int], texts: list[str], similarity: float) -> ItemIndex:
         codes, first = word_codes(pa.array(texts, pa.string()))
         codes = np.split(codes, first[1:-1])
-        index = cls(np.array(ids, np.int64), codes, [int(len(c) * (1 - similarity) + 1e-9) for c in codes], [], [], [], [], [])
+        index = cls(np.array(ids, np.int64), codes, [int(len(c) * (1 - similarity) + 1e-9) if len(c) >= STEPS else 0 for c in codes], [], [], [], [], [])
         for repetition in range(len(SAMPLES)):
-            walks = [[x[: len(c) - STEPS + 1] for x in walk_keys(c, repetition)] for c in codes]  # those that stay inside
-            offset = [np.flatnonzero(far >= min(FAR, far.max())) for _, far in walks]
+            walks = [[x[: max(len(c) - STEPS + 1, 0)] for x in walk_keys(c, repetition)] for c in codes]  # those that stay inside
+            offset = [np.flatnonzero(far >= min(FAR, far.max(initial=0))) for _, far in walks]
             item = np.repeat(np.arange(len(walks)), list(map(len, offset)))
             index._add(np.concatenate([keys[at] for (keys, _), at in zip(walks, offset, strict=True)]), item, np.concatenate(offset))
         runs: dict[int, list[tuple[int, int]]] = {}
@@ -138,7 +138,7 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = STEPS) -> DataFrame:
+def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """Benchmark items found in documents: one row per ``doc_id`` and ``item_id`` with ``distance``, ``start`` and ``end``.
 
     An item is found where at most ``1 - similarity`` of its words must be
@@ -153,8 +153,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     allowed: every copy keeps at least one run whole and is found by it. Each
     candidate is then verified by its true edit distance.
 
-    Items under ``least_words`` words are too common as phrases to prove
-    anything and are not searched. The documents are read once for every
+    Items under :data:`STEPS` words are found only as exact copies, and those
+    under ``least_words`` words are not searched. The documents are read once for every
     :data:`ITEMS_PER_PASS` items and never shuffled or sent to the driver. Null
     texts and ids match nothing and are skipped; equal items of several ids are each reported.
     """
@@ -191,7 +191,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
         codes = [(r.item_id, r.text) for r in chosen]
         sizes = np.diff(word_codes(pa.array([t for _, t in codes], pa.string()))[1])
-        codes = [x for x, n in zip(codes, sizes, strict=True) if n >= max(least_words, STEPS)]
+        codes = [x for x, n in zip(codes, sizes, strict=True) if n >= max(least_words, 1)]
         if codes:
             result = result.union(docs.mapInArrow(search(ItemIndex.build(*map(list, zip(*codes, strict=True)), similarity)), schema))
     return result.groupBy("doc_id", "item_id").agg(F.min(F.struct("distance", "start", "end")).alias("m")).select("doc_id", "item_id", "m.*")

@@ -178,6 +178,14 @@ def test_a_copy_without_its_ends_is_found_between_other_texts(spark):
     assert [(r.doc_id, r.distance) for r in found] == [(2, 8)]
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    docs = documents(spark, [(1, "so who wrote the Iliad then"), (2, "who wrote the other Iliad"), (3, "Iliad")])
+    bench = spark.createDataFrame([(1, "Who wrote the Iliad?"), (2, "Iliad"), (3, "?")], "item_id long, text string")
+    pairs = lambda **options: {(r.doc_id, r.item_id, r.start) for r in decontamination.find_contaminated(docs, bench, **options).collect()}
+    assert pairs() == {(1, 1, 1), (1, 2, 4), (2, 2, 4), (3, 2, 0)}
+    assert pairs(least_words=4) == {(1, 1, 1)}
+
+
 def test_personal_data_and_telling_terms(spark):
     # All addresses, numbers and the person's name are made up for this test.
     texts = ["a@b.co_c@d.org 001.2.3.255.9 1.2.3.400", "4111 1111-1111 1111, 4111111111111112 𝄞 +1 (499) 555-6503", "", None]
