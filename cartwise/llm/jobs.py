@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import compression_quality, decontamination, html_text, piece_sampling, private_data, quality_rules, repeated_passages, simhash, token_counts, token_files
-from cartwise.session import stage_folder
+from cartwise.llm import compression_quality, decontamination, html_text, packing, piece_sampling, private_data, quality_rules, repeated_passages, simhash, token_counts, token_files, whitening
+from cartwise.session import stage_folder, stage_table
 
 END_ID = 2
 
@@ -98,3 +98,15 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = private_data.list_spans(*private_data.PATTERNS)
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), private_data.list_spans(*private_data.PATTERNS, "term").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces of at most 1,024 tokens, with their checksums and places in packed sequences."""
+    pieces = stage_table(packing.cut_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), END_ID))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).withColumn("length", F.col("length").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components. ``deviation`` is null where it needs over 64 bits."""
+    found = whitening.whitened_components(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))

@@ -42,10 +42,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
         return stored.filter(F.col("tokenizer") == version).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = tokens_of(tokenizer, "counts")
+        tokens = tokens_of(tokenizer)
         for batch in batches:
             for part in slices(batch, "text"):
-                counts = pa.array(tokens.counts(part.column("text").to_pylist()), pa.int64())
+                counts = pa.array(tokens.counts(part.column("text")), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("content"), counts], ["content", "n_tokens"])
 
     missing = keyed.groupBy("content").agg(F.first("text").alias("text")).join(known(), "content", "left_anti")

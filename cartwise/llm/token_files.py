@@ -40,15 +40,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = tokens_of(tokenizer, "ids")
-        end = np.int32(end_id).tobytes()
+        tokens = tokens_of(tokenizer)
         place, part_number = 0, TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [x + end for x in tokens.ids([t or "" for t in part.column("text").to_pylist()])]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                columns = [np.full(len(ids), part_number, np.int32), place + offsets[:-1], part.column("doc_id"), np.diff(offsets), lists]
+                ids, offsets = tokens.ids(part.column("text"), end_id)
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+                columns = [np.full(part.num_rows, part_number, np.int32), place + offsets[:-1], part.column("doc_id"), np.diff(offsets), lists]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["part", "place", "doc_id", "n_tokens", "tokens"])
                 place += int(offsets[-1])
 
