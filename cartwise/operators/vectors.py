@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 
 def subclass_vocabulary(categorized: DataFrame) -> DataFrame:
-    """Purchased subclasses with their frequency and a 0-based position, most frequent first.
+    """Purchased subclasses with their frequency and a 0-based position, most frequent first."""
+    return place_by_frequency(categorized.groupBy("subclass").agg(F.count("*").alias("frequency")))
+
+
+def place_by_frequency(counts: DataFrame) -> DataFrame:
+    """Number the subclasses of ``(subclass, frequency)``, most frequent first.
 
     The position is a window over the aggregated vocabulary, one row per
     subclass, so the single-partition sort is bounded by the taxonomy size.
     """
-    counts = categorized.groupBy("subclass").agg(F.count("*").alias("frequency"))
     order = Window.orderBy(F.col("frequency").desc(), F.col("subclass").asc())
     return counts.select("subclass", "frequency", (F.row_number().over(order) - 1).cast("int").alias("position"))
 

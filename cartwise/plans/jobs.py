@@ -329,18 +329,14 @@ def recommend_with_pseudo_customers(spark: SparkSession, data_dir: str) -> DataF
     """Recommend with anonymous till baskets spread over deterministic pseudo-customers."""
     lines = load(spark, data_dir, "basket_lines")
     orders = load(spark, data_dir, "web_orders")
-    assigned = feeds.assign_customers(lines, seed=0, n=1000)
-    till = (
-        feeds.till_basket_rows(lines, identified_only=False)
-        .drop("customer_id")
-        .join(assigned, "basket_id")
-    )
-    web = feeds.web_basket_rows(orders).withColumn("pseudo", F.lit(False))
-    baskets = stage_table(feeds.distinct_baskets(till.unionByName(web)))
+    folded = feeds.fold_copies(feeds.basket_rows(lines, orders))
+    bucket = feeds.pseudo_customer(F.col("basket_id"), seed=0, n=1000)
+    named = folded.withColumn("customer_id", F.coalesce("customer_id", bucket))
+    baskets = stage_table(feeds.clean_baskets(named))
+    pseudo_baskets = folded.filter("customer_id is null").select(bucket.alias("customer_id"), F.lit(True).alias("pseudo"))
     model = FeedTables(lines, orders, load(spark, data_dir, "taxonomy_lines")).model(DEFAULT, baskets=baskets)
-    pseudo = baskets.groupBy("customer_id").agg(F.bool_or("pseudo").alias("pseudo"))
-    return model.recommendations.join(pseudo, "customer_id").select(
-        "customer_id", "rank", "product", "subclass", "class", "score", "pseudo"
+    return model.recommendations.join(pseudo_baskets.distinct(), "customer_id", "left").select(
+        "customer_id", "rank", "product", "subclass", "class", "score", F.coalesce("pseudo", F.lit(False)).alias("pseudo")
     )
 
 

@@ -264,6 +264,69 @@ class BasketModel:
         return self.counts.select("customer_id").distinct()
 
 
+@dataclass(frozen=True)
+class BasketCounts:
+    """What the recommender needs to know of the baskets, as counts that can be added up and taken back.
+
+    ``history`` has ``(customer_id, product, baskets)``, ``pairs`` the baskets
+    per level and pair of items ``(level, lhs, rhs, pair_count)`` with each item
+    paired with itself, and ``size`` one column ``n``, the number of baskets.
+    """
+
+    history: DataFrame
+    pairs: DataFrame
+    size: DataFrame
+
+    KEYS = {"history": ("baskets", ["customer_id", "product"]), "pairs": ("pair_count", ["level", "lhs", "rhs"]), "size": ("n", [])}
+
+    @classmethod
+    def of(cls, categorized: DataFrame) -> "BasketCounts":
+        sets = B.distinct_basket_items(categorized)
+        pairs = R.cooccurrence(sets, {R.CLASS: None, R.SUBCLASS: None})
+        return cls(B.purchase_history(categorized), pairs, sets.agg(F.count("*").alias("n")))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in self.KEYS}
+
+    def plus(self, other: "BasketCounts", sign: int = 1) -> "BasketCounts":
+        """Add the counts of ``other``, or take them back with ``sign`` -1; counts of zero go."""
+        merged = {}
+        for name, (value, keys) in self.KEYS.items():
+            rows = getattr(self, name).unionByName(getattr(other, name).withColumn(value, F.col(value) * sign))
+            total = rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+            merged[name] = total.filter(F.col(value) != 0) if keys else total
+        return BasketCounts(**merged)
+
+
+class CountedModel(BasketModel):
+    """The recommender built from :class:`BasketCounts` instead of the baskets themselves."""
+
+    def __init__(self, counted: BasketCounts, taxonomy: DataFrame, params: RecommenderParams = RecommenderParams()):
+        super().__init__(counted.history, taxonomy, params, staged=("taxonomy",))
+        self.counted = counted
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.counted.history
+
+    @cached_property
+    def pair_cells(self) -> DataFrame:
+        return self.counted.pairs
+
+    @cached_property
+    def n_baskets(self) -> Column:
+        return F.lit(self.counted.size.first()[0] or 0).cast("long")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        bought = self.history.join(self.taxonomy.select("product", "subclass"), "product")
+        return self.keep(bought.groupBy("customer_id", "subclass").agg(F.sum("baskets").alias("n")))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return V.place_by_frequency(self.counts.groupBy("subclass").agg(F.sum("n").alias("frequency")))
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """The three raw tables of the grocery domain."""

@@ -96,53 +96,51 @@ def assign_customers(lines: DataFrame, seed: int = 0, n: int = 1000) -> DataFram
     )
 
 
-def till_basket_rows(lines: DataFrame, identified_only: bool = True) -> DataFrame:
-    """Till rows in the common basket shape, one per delivered row (copies kept).
-
-    ``items`` holds the raw comma-separated fields; :func:`distinct_baskets`
-    cleans them once per basket.
-    """
-    rows = lines
-    if identified_only:
-        rows = rows.filter(F.col("customer_id").isNotNull())
-    return rows.select(
+def till_basket_rows(lines: DataFrame) -> DataFrame:
+    """Till rows in the common raw shape, one per delivered row: copies, anonymous baskets and raw text are kept."""
+    return lines.select(
         "basket_id",
         "customer_id",
         F.lit(STORE).alias("channel"),
         F.col("checkout_ts").alias("event_ts"),
-        F.split("line", ",", -1).alias("items"),
+        "line",
+        F.lit(None).cast("array<string>").alias("items"),
     )
 
 
 def web_basket_rows(orders: DataFrame) -> DataFrame:
-    """Web orders that were not cancelled, in the common basket shape (copies kept, items raw)."""
+    """Web orders that were not cancelled, in the common raw shape (copies kept)."""
     return orders.filter(F.col("status") != F.lit("cancelled")).select(
         F.col("order_id").alias("basket_id"),
         "customer_id",
         F.lit(WEB).alias("channel"),
         F.col("placed_ts").alias("event_ts"),
+        F.lit(None).cast("string").alias("line"),
         F.col("groceries").alias("items"),
     )
 
 
 def basket_rows(lines: DataFrame, orders: DataFrame | None) -> DataFrame:
-    """Identified baskets of both channels, one row per delivery (copies kept)."""
+    """Raw baskets of both channels, one row per delivery (copies kept)."""
     rows = till_basket_rows(lines)
-    if orders is not None:
-        rows = rows.unionByName(web_basket_rows(orders))
-    return rows
+    return rows if orders is None else rows.unionByName(web_basket_rows(orders))
+
+
+def clean_baskets(folded: DataFrame) -> DataFrame:
+    """Identified baskets with their cleaned items, from one raw row per basket."""
+    items = F.coalesce(split_items("line"), clean_items("items")).alias("items")
+    return folded.filter(F.col("customer_id").isNotNull()).select("basket_id", "customer_id", "channel", "event_ts", items)
 
 
 def distinct_baskets(rows: DataFrame) -> DataFrame:
-    """Collapse delivered copies to one row per ``basket_id`` and clean the items.
+    """Collapse delivered copies to one row per ``basket_id``, then drop anonymous baskets and clean the items.
 
-    Copies are folded by :func:`fold_copies`. This is the single shuffle of
-    the basket side: everything keyed by basket downstream reuses its
-    partitioning on ``basket_id``.
+    Copies are folded by :func:`fold_copies` while they are raw, so a copy that
+    lacks the customer or has another line counts like any other. This is the
+    single shuffle of the basket side: everything keyed by basket downstream
+    reuses its partitioning on ``basket_id``.
     """
-    return fold_copies(rows).select(
-        *[clean_items("items").alias("items") if c == "items" else F.col(c) for c in rows.columns]
-    )
+    return clean_baskets(fold_copies(rows))
 
 
 def all_baskets(lines: DataFrame, orders: DataFrame | None) -> DataFrame:

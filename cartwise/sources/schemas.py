@@ -59,7 +59,11 @@ PART = T.StructType(
 
 LOYALTY_CARDS = T.StructType([T.StructField("customer_id", T.LongType(), False)])
 
+#: Later deliveries of the till feed, in order of arrival.
+TILL_DELIVERIES = [f"till_drop_{i}" for i in range(1, 6)]
+
 SCHEMAS = {
+    **dict.fromkeys(TILL_DELIVERIES, BASKET_LINES),
     "loyalty_cards": LOYALTY_CARDS,
     "basket_lines": BASKET_LINES,
     "web_orders": WEB_ORDERS,
