@@ -17,18 +17,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.operators import audiences as A
 from cartwise.operators import baskets as B
 from cartwise.operators import reports as Rep
 from cartwise.operators import rules as R
 from cartwise.operators import scoring as S
+from cartwise.operators import segments as Seg
 from cartwise.operators import vectors as V
-from cartwise.plans import ingest
+from cartwise.plans import ingest, refresh
 from cartwise.plans.model import ORDER_TABLE_PARAMS, BasketModel, FeedTables, RecommenderParams
 from cartwise.session import job_folder, stage_table
 from cartwise.sources import feeds, sinks, taxonomy as tax
 from cartwise.sources.orders import order_item_rows, part_taxonomy
 from cartwise.sources.tables import load, read_table, table_path
-from cartwise.sources.schemas import BASKET_LINES
+from cartwise.sources.schemas import BASKET_LINES, TILL_DELIVERIES
 
 DEFAULT = RecommenderParams()
 HOLDOUT_CUTOFF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -306,6 +308,16 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(recs.schema).parquet(f"{path}/recommendations")
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations brought up to date with each later delivery of the till feed, from running counts."""
+    tables, root = feed_tables(spark, data_dir), job_folder(spark, "incremental_refresh", data_dir)
+    products = stage_table(tables.taxonomy.products)
+    refresh.take_delivery(root, 0, tables.basket_lines, products, tables.web_orders)
+    for number, name in enumerate(TILL_DELIVERIES, 1):
+        refresh.take_delivery(root, number, load(spark, data_dir, name), products)
+    return refresh.current_recommendations(spark, root)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return S.explain_recommendations(m.keep(m.recommendations), m.vectors, m.weights)
@@ -355,6 +367,33 @@ def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.popular_products(newcomers, categorized, DEFAULT.subclass_cap, DEFAULT.class_cap, DEFAULT.list_size)
 
 
+def product_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the hundred customers to promote it to."""
+    m = _model(spark, data_dir)
+    return A.product_audiences(m.positives, m.taxonomy, m.history, most=100)
+
+
+def _segments(m: BasketModel) -> DataFrame:
+    shares = m.keep(m.shares)
+    profiles = V.customer_vectors_dense(shares.withColumnRenamed("share", "value"), m.vocabulary)
+    return m.keep(Seg.customer_segments(profiles, k=10))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten groups of customers with similar spending."""
+    return _segments(_model(spark, data_dir))
+
+
+def recommend_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists chosen from what is popular among customers with similar spending."""
+    m = _model(spark, data_dir)
+    segments, p = _segments(m), m.params
+    popular = Seg.popular_in_segments(segments, m.history, most=100)
+    return Seg.recommend_from_segments(
+        segments, popular, m.taxonomy, m.history, m.positives, m.fillers, p.subclass_cap, p.class_cap, p.list_size
+    )
+
+
 # -- reports over the feeds ---------------------------------------------------
 def late_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Rep.late_baskets(load(spark, data_dir, "basket_lines"))
