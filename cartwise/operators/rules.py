@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,19 +41,20 @@ def cooccurrence(sets: DataFrame, bounds: dict[str, Column | None]) -> DataFrame
     """Item and pair basket counts: ``(level, lhs, rhs, pair_count)``, diagonal (item counts) included.
 
     ``bounds`` names the levels to count and, per level, an optional minimum
-    item count, which both items of a pair must reach. Pairs are generated
-    basket by basket and counted before the shuffle, so a task sends each pair
-    once however many baskets hold it.
+    item count. Items below it leave each basket before pairs are made, so a
+    long basket of rare items makes few. The items that stay enter as one
+    array; with minimum support s there are at most 1/s of them per item of an
+    average basket. Pairs are counted before the shuffle, so a task sends each
+    pair once however many baskets hold it.
     """
     counted = []
     for level, bound in bounds.items():
-        items = LEVEL_SETS[level]
-        pairs = sets.select(items, F.explode(items).alias("lhs")).select("lhs", F.explode(items).alias("rhs"))
-        cells = pairs.groupBy("lhs", "rhs").agg(F.count("*").alias("pair_count"))
+        items = F.col(LEVEL_SETS[level])
         if bound is not None:
-            frequent = _item_counts(sets, level).filter(F.col("baskets") >= bound)
-            for side in ("lhs", "rhs"):
-                cells = cells.join(frequent.select(F.col("item").alias(side)), side, "left_semi")
+            frequent = _item_counts(sets, level).filter(F.col("baskets") >= bound).agg(F.collect_list("item")).scalar()
+            items = F.array_intersect(items, frequent)
+        lhs = sets.select(items.alias("items")).select("items", F.explode("items").alias("lhs"))
+        cells = lhs.select("lhs", F.explode("items").alias("rhs")).groupBy("lhs", "rhs").agg(F.count("*").alias("pair_count"))
         counted.append(cells.select(F.lit(level).alias("level"), "lhs", "rhs", "pair_count"))
     return reduce(DataFrame.unionByName, counted)
 
@@ -138,6 +139,54 @@ def frequent_itemsets(sets: DataFrame, min_support: float = 0.01) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def closed_itemsets(item_sets: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Frequent sets of two or more items that no larger one makes redundant: ``(level, itemset, size, freq, maximal)``.
+
+    ``item_sets`` has ``level`` and ``items``, the distinct items of a basket at
+    that level. A set is closed if every larger set is held by fewer baskets,
+    and ``maximal`` if no larger set is frequent. Adding items never raises the
+    count, so only sets with one item more need a look: each frequent set is
+    joined to itself without one item.
+    """
+    levels = [r.level for r in item_sets.select("level").distinct().orderBy("level").collect()]
+    found = []
+    for level in levels:
+        model = FPGrowth(itemsCol="items", minSupport=min_support).fit(item_sets.filter(F.col("level") == level).select("items"))
+        found.append(model.freqItemsets.select(F.lit(level).alias("level"), F.array_sort("items").alias("itemset"), F.col("freq").cast("long").alias("freq")))
+    if not found:
+        return item_sets.select("level", F.col("items").alias("itemset"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("freq"), F.lit(True).alias("maximal"))
+    frequent = stage_table(reduce(DataFrame.unionByName, found).filter(F.size("itemset") > 1))
+    without = F.explode(F.transform("itemset", lambda item: F.array_remove(F.col("itemset"), item))).alias("itemset")
+    larger = frequent.filter(F.size("itemset") > 2).select("level", without, F.col("freq").alias("larger"))
+    most = larger.groupBy("level", "itemset").agg(F.max("larger").alias("larger"))
+    joined = frequent.join(most, ["level", "itemset"], "left").filter(F.col("larger").isNull() | (F.col("larger") < F.col("freq")))
+    return joined.select("level", "itemset", F.size("itemset").alias("size"), "freq", F.col("larger").isNull().alias("maximal"))
+
+
+def purchase_sequences(purchases: DataFrame, min_support: float = 0.1) -> DataFrame:
+    """In which order customers take up new subclasses: ``(sequence, customers, support, confidence)``.
+
+    ``purchases`` has ``customer_id``, ``subclass`` and ``event_ts``. Only a
+    customer's first purchase of a subclass counts, so nobody has more entries
+    than there are subclasses, however much they bought. A customer follows a
+    sequence of two or more subclasses if these first purchases come one after
+    the other; those at the same moment have no order. ``confidence`` relates
+    the followers to those of the sequence without its last subclass. Grown from
+    frequent prefixes by Spark's PrefixSpan.
+    """
+    first = purchases.groupBy("customer_id", "subclass").agg(F.min("event_ts").alias("at"))
+    moments = first.groupBy("customer_id", "at").agg(F.collect_set("subclass").alias("subclasses"))
+    orders = stage_table(moments.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("at", "subclasses"))).getField("subclasses").alias("sequence")))
+    total = orders.count()
+    longest = max(orders.agg(F.max(F.size("sequence"))).first()[0] or 0, 1)
+    found = PrefixSpan(minSupport=min_support, maxPatternLength=longest).findFrequentSequentialPatterns(orders)
+    single = found.filter(F.forall("sequence", lambda moment: F.size(moment) == 1)).select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("customers"))
+    followed = stage_table(single)
+    prefixes = followed.select(F.col("sequence").alias("prefix"), F.col("customers").alias("before"))
+    grown = followed.filter(F.size("sequence") > 1).withColumn("prefix", F.slice("sequence", 1, F.size("sequence") - 1)).join(prefixes, "prefix")
+    return grown.select("sequence", "customers", (F.col("customers") / F.lit(total)).alias("support"), (F.col("customers") / F.col("before")).alias("confidence"))
+
+
 def association_rules(sets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.4, levels=(CLASS, SUBCLASS)) -> DataFrame:
     """Rules ``antecedent => [consequent]`` with any number of antecedents, from FP-Growth."""
     out = []
@@ -187,9 +236,9 @@ def frequent_pair_counts(sets: DataFrame, n_baskets: Column, min_support: float
     """Co-occurrence counts of every frequent subclass pair, in memory bounded by the frequent items.
 
     Items below ``ceil((min_support - epsilon) * N)`` are dropped before
-    pairing, so each task's matrix is at most ``K^2`` cells for the ``K``
-    items that can still be part of a reported pair -- a bound set by the
-    support threshold and the basket width, not by the number of baskets.
+    pairing, so a task counts at most ``K^2`` pairs for the ``K`` items that
+    can still be part of a reported pair -- a bound set by the support
+    threshold and the basket width, not by the number of baskets.
     Counts are exact, which lies within the allowed over-count of
     ``epsilon * N``; every pair reaching ``ceil(min_support * N)`` is reported.
     """

@@ -197,6 +197,20 @@ def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish_and_read(rules, job_folder(spark, "mine_basket_rules", data_dir))
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, subclasses and classes often bought together, without redundant sets."""
+    items = stage_table(feed_tables(spark, data_dir).categorized())
+    levels = [items.select("basket_id", F.lit(c).alias("level"), F.col(c).alias("item")) for c in ("product", "subclass", "class")]
+    sets = reduce(DataFrame.unionByName, levels).groupBy("basket_id", "level").agg(F.collect_set("item").alias("items"))
+    return R.closed_itemsets(stage_table(sets.select("level", "items")), min_support=0.01)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order customers take up new subclasses."""
+    t = feed_tables(spark, data_dir)
+    return R.purchase_sequences(B.categorize_items(t.baskets, t.taxonomy.products, keep=("event_ts",)), min_support=0.1)
+
+
 def basket_rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     rules = R.association_rules(m.sets, 0.01, 0.4, levels=(R.SUBCLASS,))
