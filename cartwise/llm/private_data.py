@@ -25,6 +25,8 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 TERM = rf"{_START}\p{{L}}++{_END}"
 #: So many of the most frequent terms are left out before a shuffle if they are too frequent to give anything away.
 COMMON = 20_000
+#: Hash buckets that tell which rows a join may need.
+BUCKETS = 1 << 18
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -85,16 +87,35 @@ def _key(text: str = "text") -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col(text))
 
 
-def _telling_terms(texts: DataFrame, terms: DataFrame, common: DataFrame, values: DataFrame, total: int, threshold: float) -> DataFrame:
+def _only(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``wanted``, so that a join after it shuffles little.
+
+    What is broadcast are hash buckets, at most :data:`BUCKETS`, however many values are wanted.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+    return rows.join(F.broadcast(wanted.select(bucket.alias("bucket")).distinct()), bucket == F.col("bucket"), "left_semi")
+
+
+def _telling_terms(worded: DataFrame, terms: DataFrame, values: DataFrame, total: int, threshold: float) -> DataFrame:
     """The terms that give away any value; see :func:`find_private_data`."""
-    # Values found in a single text all meet the same terms, so one stands for all of that text.
-    value = F.when(F.col("n_value") == 1, F.col("key").cast("string")).otherwise(F.col("entity"))
-    values = values.select("key", value.alias("value"), "n_value").distinct()
-    words = texts.filter(F.size(F.concat(*PATTERNS)) > 0).select("key", F.explode("terms").alias("term")).join(common, "term", "left_anti")
-    pairs = values.join(words, "key").groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both"))
     p = F.col("n_value") / F.lit(total + 1)
-    share = (F.col("n_both") + p) / (F.col("n_term") + 1)
-    return pairs.join(terms, "term").filter(1 - F.log(share) / F.log(p) >= threshold).select("term").distinct()
+    removed = lambda share: 1 - F.log(share) / F.log(p)
+
+    # Each text is judged by the others, so a value of one text has no evidence and needs no look.
+    recurring = values.filter(F.col("n_value") > 1)
+    most = recurring.agg(F.max((F.col("n_value") - 1 + p / 2) * F.pow(p, F.lit(threshold - 1)) + 0.5)).first()[0] or 0
+    common = F.broadcast(terms.filter(F.col("n_term") > most).orderBy(F.desc("n_term")).limit(COMMON).select("term"))
+    words = _only(worded.select("key", "terms"), "key", recurring).select("key", F.explode("terms").alias("term")).join(common, "term", "left_anti")
+    together = recurring.join(words, "key").groupBy("entity", "n_value", "term").agg(F.count("*").alias("n_both"))
+    told = together.join(terms, "term").filter(removed((F.col("n_both") - 1 + p / 2) / (F.col("n_term") - 0.5)) >= threshold)
+
+    # A name spelled in an address belongs to it; no other text needs to confirm that.
+    local = F.regexp_extract_all(F.regexp_extract("entity", "^email:([^@]+)@", 1), F.lit(r"\p{L}+"), F.lit(0))
+    names = values.select("key", "entity", "n_value", F.explode(F.array_distinct(local)).alias("term"))
+    in_text = worded.select("key", F.explode(F.array_intersect("terms", F.flatten(F.transform("email", lambda s: F.split(F.lower(s["value"]), "[^\\p{L}]+"))))).alias("term"))
+    spelled = names.join(in_text, ["key", "term"]).groupBy("entity", "n_value", "term").agg(F.count("*").alias("n_both"))
+    named = spelled.join(terms, "term").filter(removed((F.col("n_both") + p) / (F.col("n_term") + 1)) >= threshold)
+    return told.select("term").union(named.select("term")).distinct()
 
 
 def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -105,11 +126,13 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     away if knowing the term removes at least ``threshold`` of the information
     in meeting that value, pmi(value; term) / -log p(value). The probabilities
     come from the counts of all different texts, so copies of one text prove
-    nothing more. p(value | term) is smoothed by one more text with the term,
-    which holds the value as often as any text does: the rarer the term, the
-    less its few texts count. Such terms are reported wherever they stand, also
-    in texts without the value, since they lead to it. A null text counts as
-    empty.
+    nothing more. For each text, p(value | term) comes from the other texts
+    with the term, smoothed by half a text that holds the value as often as any
+    text does: what merely stands in the only text with a value is no evidence. A
+    name that the value itself spells, such as anna in anna@shop.example, needs
+    no other text, only to be rare enough. Telling terms are reported wherever
+    they stand, also in texts without the value, since they lead to it. A null
+    text counts as empty.
 
     Every count is aggregated before it is shuffled, so frequent values and
     terms send one row per task.
@@ -126,18 +149,15 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     forms = F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))
     worded = texts.withColumn("terms", F.array_distinct(F.transform(forms, F.lower)))
     terms = stage_table(worded.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
-    entities = F.concat(*[F.transform(k, lambda s, k=k: F.concat(F.lit(f"{k}:"), F.lower(s["value"]))) for k in PATTERNS])
+    named = lambda kind: F.transform(kind, lambda s: F.concat(F.lit(f"{kind}:"), F.lower(s["value"])))
+    entities = F.concat(*map(named, PATTERNS))
     values = texts.select("key", F.explode(F.array_distinct(entities)).alias("entity"))
     values = stage_table(values.join(values.groupBy("entity").agg(F.count("*").alias("n_value")), "entity"))
 
     total = texts.count()
-    p = F.col("n_value") / F.lit(total + 1)
-    # A term in more texts than this gives nothing away, even if it stands in every text with the value.
-    most = values.agg(F.max((F.col("n_value") + p) * F.pow(p, F.lit(threshold - 1)))).first()[0] or 0
-    common = F.broadcast(terms.filter(F.col("n_term") > most).orderBy(F.desc("n_term")).limit(COMMON).select("term"))
-    telling = _telling_terms(worded, terms, common, values, total, threshold)
+    telling = stage_table(_telling_terms(worded, terms, values, total, threshold))
     places = texts.select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
-    places = places.join(common, "term", "left_anti").join(telling, "term").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
+    places = _only(places, "term", telling).join(telling, "term").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
     pattern = F.concat(F.lit(f"{_START}(?:"), F.col("forms"), F.lit(f"){_END}"))
     spans = F.when(F.col("forms").isNotNull(), _matches(F.col("rest"), pattern)).otherwise(F.array().cast(SPANS))
     found = texts.join(places, "key", "left").select("key", *PATTERNS, spans.alias("term"))

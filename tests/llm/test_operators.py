@@ -200,12 +200,37 @@ def test_personal_data_and_telling_terms(spark):
     assert clean[1] == "[CARD], 4111111111111112 𝄞 [PHONE]" and clean[3] is None and "Zacharias" not in clean[4]
 
 
-def test_rare_terms_of_one_text_are_judged(spark):
+def test_names_spelled_in_an_address_are_replaced_and_other_words_of_its_text_stay(spark):
     # The addresses and names are made up for this test.
     common = [f"please ask about number {i} today" for i in range(60)]
-    texts = ["please ask Zacharias about desk@shop.example today", *["please ask Quentin about number today"] * 5, *common]
+    texts = ["please ask Zacharias about quaint zacharias.desk@shop.example today", *["please ask Quentin about number today"] * 5, *common]
     clean = [r.text for r in private_data.sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
-    assert clean == ["please ask [TERM] about [EMAIL] today", *texts[1:]]
+    assert clean == ["please ask [TERM] about quaint [EMAIL] today", *texts[1:]]
+
+
+def test_terms_match_judging_every_pair(spark):
+    # The addresses and words are made up for this test.
+    pick = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        person = int(pick.integers(0, 25))
+        used = [f"common{chr(97 + c)}" for c in pick.integers(0, 9, 6)] + [f"rare{chr(97 + c // 26)}{chr(97 + c % 26)}" for c in pick.integers(0, 400, 2)]
+        rows.append(" ".join([*used, *([f"friend{chr(97 + person)}", f"anna{person}@shop.example"] if i % 4 == 0 else []), *(["Anna"] if i == 8 else [])]))
+    texts = set(rows)
+    has = {t: set(re.findall("[a-z]+", re.sub(r"\S+@\S+", " ", t.lower()))) - {"common", "rare", "friend"} for t in texts}
+    values = {t: set(re.findall(r"\S+@\S+", t)) for t in texts}
+    telling = set()
+    for value in set().union(*values.values()):
+        holders = [t for t in texts if value in values[t]]
+        p = len(holders) / (len(texts) + 1)
+        for term in set().union(*(has[t] for t in holders)):
+            both, n = sum(term in has[t] for t in holders), sum(term in h for h in has.values())
+            shares = [(both - 1 + p / 2) / (n - 0.5), *([(both + p) / (n + 1)] if term in re.findall("[a-z]+", value.split("@")[0]) else [])]
+            telling |= {term} if any(1 - np.log(s) / np.log(p) >= 0.8 for s in shares) else set()
+    assert "anna" in telling and 3 < len(telling) < 60
+    found = private_data.find_private_data(documents(spark, list(enumerate(rows)))).select("doc_id", "term").collect()
+    for r in found:
+        assert {s.value.lower() for s in r.term} == has[rows[r.doc_id]] & telling
 
 
 def test_telling_terms_are_replaced_wherever_they_stand(spark):
