@@ -25,8 +25,8 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 TERM = rf"{_START}\p{{L}}++{_END}"
 #: So many of the most frequent terms are left out before a shuffle if they are too frequent to give anything away.
 COMMON = 20_000
-#: Hash buckets that tell which rows a join may need.
-BUCKETS = 1 << 18
+#: Hash buckets that tell which rows a join may need; few are taken, so few other rows pass.
+BUCKETS = 1 << 22
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
