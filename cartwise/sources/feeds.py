@@ -1,8 +1,8 @@
 """Parsing the two basket channels: the till feed and the web shop orders.
 
 A till basket arrives as one text line of comma-separated product names, and
-about 2% of baskets are delivered twice (copies agree in everything but
-``received_ts``). Web orders arrive with their items already split, and a
+about 2% of baskets are delivered twice (a copy can lack the customer or
+differ in other columns). Web orders arrive with their items already split, and a
 few orders are exact copies. Both are reduced to one row per basket.
 """
 
@@ -33,9 +33,8 @@ def read_baskets(lines: DataFrame) -> DataFrame:
 def fold_copies(rows: DataFrame) -> DataFrame:
     """One row per ``basket_id``, each column the least value among the basket's copies.
 
-    Copies agree in everything but arrival time, so this is any copy; where a
-    redelivery lost a value (a null customer), the known value is kept, and
-    the choice never depends on arrival order or on how input is split.
+    Where a redelivery lost a value (a null customer), the known value is kept,
+    and the choice never depends on arrival order or on how input is split.
     """
     others = [c for c in rows.columns if c != "basket_id"]
     return rows.groupBy("basket_id").agg(*[F.min(c).alias(c) for c in others])

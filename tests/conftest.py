@@ -27,9 +27,10 @@ def spark():
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):  # it can't be set on a running session
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cartwise-ck-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cartwise-ck-"))
     yield session
 
 
