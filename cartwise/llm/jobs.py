@@ -81,10 +81,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding gives back its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = piece_sampling.decode_pieces(piece_sampling.sample_pieces(_documents(spark, data_dir), model), model)
-    lossless = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", lossless.alias("lossless"))
+    coded = piece_sampling.sample_pieces(_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), verify=True)
+    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "lossless")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

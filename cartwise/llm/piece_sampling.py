@@ -17,6 +17,11 @@ from cartwise.llm.words import mix, range_hashes, slices, text_bytes
 
 _loaded: dict = {}
 
+#: Bytes of new strings whose paths are laid out at once, which bounds a task's memory. A longer string is handled alone.
+BLOCK_BYTES = 1 << 18
+#: Edges that a task remembers before it starts afresh.
+KEPT_EDGES = 3_000_000
+
 
 @dataclass
 class Vocabulary:
@@ -26,7 +31,7 @@ class Vocabulary:
     piece: np.ndarray
     log_weight: np.ndarray
     byte_ids: np.ndarray
-    raw: list[bytes]
+    raw: pa.Array
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -57,26 +62,18 @@ def load_vocabulary(path: str) -> Vocabulary:
                 step[nodes[text[:-1]], text[-1]] = node
         piece = np.full(len(nodes), -1)
         piece[[nodes[raw[i]] for i in normal]] = normal
-        _loaded[path] = Vocabulary(step, piece, log_weight, byte_ids, raw)
+        _loaded[path] = Vocabulary(step, piece, log_weight, byte_ids, pa.array(raw, pa.large_binary()))
     return _loaded[path]
 
 
-@dataclass
-class Lattice:
-    """All piece paths of some byte strings in a row, with the forward-filtered odds of each last piece.
+def build_lattice(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All piece paths of the strings data[start:end], which lie in a row without gaps, by forward filtering.
 
-    Node i + k lies behind byte i of string k. The edges into a node are
-    neighbours, in ``source`` and ``token``; ``reach`` is the node's number
-    plus the running probability of its edges.
+    Node i + k lies behind byte i of string k. Returns the number of edges into
+    each node and, node by node, every edge's source, its piece and the running
+    probability that it is the last one of a path. Every edge starts where a
+    character or a byte piece ends, so each of them is on some path.
     """
-
-    source: np.ndarray
-    token: np.ndarray
-    reach: np.ndarray
-
-
-def build_lattice(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Lattice:
-    """Forward filtering, for all strings data[start:end] at once; they lie in a row without gaps."""
     n = len(data)
     word = np.repeat(np.arange(len(starts)), ends - starts)
     stop = ends[word]
@@ -100,67 +97,122 @@ def build_lattice(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray,
         first = first[first < n]
         found.append((first, np.ones(len(first), np.int64), vocabulary.byte_ids[data[first]]))
     source, length, token = (np.concatenate(x) for x in zip(*found, strict=True))
-    depth = source + length - starts[word[source]]
     source, target = source + word[source], source + word[source] + length
-    order = np.lexsort((target, depth))
+    order = np.argsort(target * (length.max(initial=0) + 1) + length)  # no two edges are alike in both
     source, target, token = source[order], target[order], token[order]
-    cuts = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
-    alpha = np.full(n + len(starts), -np.inf)
-    alpha[starts + np.arange(len(starts))] = 0
-    odds = np.empty(len(source))
-    for a, b in zip(cuts, cuts[1:], strict=False):  # all nodes equally far from their string's start
-        value = alpha[source[a:b]] + vocabulary.log_weight[token[a:b]]
-        groups = np.flatnonzero(np.diff(target[a:b], prepend=-1))
+    n_nodes = n + len(starts)
+    degree = np.bincount(target, minlength=n_nodes)
+    edge = np.cumsum(degree) - degree
+    weight = vocabulary.log_weight[token]
+    alpha = np.zeros(n_nodes)
+    first = starts + np.arange(len(starts))
+    odds = np.zeros(len(source))
+    size = ends - starts
+    first, size = first[np.argsort(-size)], np.sort(size)
+    for depth in range(1, size.max(initial=0) + 1):  # all nodes equally far from their string's start
+        nodes = first[: len(size) - np.searchsorted(size, depth)] + depth
+        nodes = nodes[degree[nodes] > 0]
+        if not len(nodes):
+            continue
+        each = degree[nodes]
+        groups = np.cumsum(each) - each
+        into = np.arange(groups[-1] + each[-1]) + np.repeat(edge[nodes] - groups, each)
+        value = alpha[source[into]] + weight[into]
         peak = np.maximum.reduceat(value, groups)
-        size = np.diff(np.append(groups, b - a))
-        peak = np.where(np.isfinite(peak), peak, 0)
-        value = np.exp(value - np.repeat(peak, size))
+        value = np.exp(value - np.repeat(peak, each))
         total = np.add.reduceat(value, groups)
-        with np.errstate(divide="ignore"):
-            alpha[target[a:b][groups]] = peak + np.log(total)
-        odds[a:b] = value / np.repeat(np.where(total > 0, total, 1), size)
-    keep = np.flatnonzero(odds > 0)
-    order = keep[np.argsort(target[keep], kind="stable")]
-    source, target, token, odds = source[order], target[order], token[order], odds[order]
+        alpha[nodes] = peak + np.log(total)
+        odds[into] = value / np.repeat(total, each)
     running = np.cumsum(odds)
-    groups = np.flatnonzero(np.diff(target, prepend=-1))
-    before = np.repeat(running[groups] - odds[groups], np.diff(np.append(groups, len(target))))
-    reach = target + np.minimum(running - before, 1)
-    reach[np.append(groups[1:], len(target)) - 1] = target[groups] + 1
-    return Lattice(source, token, reach)
+    last = np.cumsum(degree)[degree > 0] - 1
+    reach = running - np.repeat(np.append(0, running[last[:-1]]), degree[degree > 0])
+    reach[last] = 2  # beyond every random number
+    return degree, source, token, reach
+
+
+class Lattices:
+    """The piece paths of every string met so far, so that a task lays out each string once."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.first, self.last = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.edge, self.source, self.token, self.reach = np.zeros(1, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0)
 
+    def nodes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last node of each string data[start:end]. Strings are told apart by 64-bit hashes."""
+        if len(self.source) > KEPT_EDGES:
+            self.clear()
+        hashes, example, kind = np.unique(range_hashes(data + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if new.any():
+            self._add(data, hashes[new], starts[example[new]], ends[example[new]])
+        at = np.searchsorted(self.hashes, hashes)
+        return self.first[at][kind], self.last[at][kind]
 
-def sample(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def _add(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        size = ends - starts
+        blocks = np.flatnonzero(np.diff(np.cumsum(size) // BLOCK_BYTES, prepend=-1))
+        first, last, degrees, edges, n_nodes = [self.first], [self.last], [], [(self.source, self.token, self.reach)], len(self.edge) - 1
+        for a, b in zip(blocks, np.append(blocks[1:], len(size)), strict=True):
+            to = np.cumsum(size[a:b])
+            begin = to - size[a:b]
+            text = data[np.arange(to[-1]) + np.repeat(starts[a:b] - begin, size[a:b])]
+            degree, source, token, reach = build_lattice(self.vocabulary, text, begin, to)
+            number = n_nodes + np.arange(len(to))
+            first.append((begin + number).astype(np.int32))
+            last.append((to + number).astype(np.int32))
+            degrees.append(degree)
+            edges.append(((source + n_nodes).astype(np.int32), token.astype(np.int32), reach))
+            n_nodes += len(degree)
+        self.source, self.token, self.reach = (np.concatenate(x) for x in zip(*edges, strict=True))
+        self.edge = np.append(self.edge, self.edge[-1] + np.cumsum(np.concatenate(degrees))).astype(np.int32)
+        hashes = np.append(self.hashes, hashes)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.first, self.last = hashes[order], np.concatenate(first)[order], np.concatenate(last)[order]
+
+
+def sample(lattices: Lattices, texts: pa.Array, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of one sampled segmentation of each text, in a row, and the offset of each text's first."""
     data, offsets = text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(texts.cast(pa.string()), ""), ""))
-    fresh = (data == 32) | (data == 10)
-    starts = np.flatnonzero(fresh)
+    starts = np.flatnonzero((data == 32) | (data == 10))
     ends = np.append(starts[1:], len(data))
-    row = np.searchsorted(offsets, starts, "right") - 1
-    _, example, kind = np.unique(range_hashes(data + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
-    size = (ends - starts)[example]
-    to = np.cumsum(size)
-    distinct = data[np.arange(to[-1]) + np.repeat(starts[example] - to + size, size)]
-    lattice = build_lattice(vocabulary, distinct, to - size, to)
-
-    base = mix(keys.view(np.uint64) + np.uint64(seed))[row] + np.arange(len(starts)).astype(np.uint64) - np.searchsorted(starts, offsets[:-1])[row].astype(np.uint64)
-    node, first = (to + np.arange(len(to)))[kind], (to - size + np.arange(len(to)))[kind]
-    active, drawn, count = np.arange(len(starts)), [], np.zeros(len(starts), np.int64)
-    while len(active):  # backward sampling: the last piece of each string, the one before it, and so on
-        u = (mix(mix(base[active]) + np.uint64(len(drawn))) >> np.uint64(12)) * 2.0**-52
-        edge = np.searchsorted(lattice.reach, node[active] + u, "right")
-        drawn.append((active, lattice.token[edge]))
-        node[active] = lattice.source[edge]
-        count[active] += 1
-        active = active[node[active] != first[active]]
+    text_first = np.searchsorted(starts, offsets)
+    n_strings = np.diff(text_first)
+    base = np.repeat(mix(keys.view(np.uint64) + np.uint64(seed)) - text_first[:-1].astype(np.uint64), n_strings)
+    base = mix(base + np.arange(len(starts)).astype(np.uint64))
+    first, node = lattices.nodes(data, starts, ends)
+    at, drawn, count = np.arange(len(starts)), [], np.zeros(len(starts), np.int64)
+    while len(at):  # backward sampling: the last piece of each string, the one before it, and so on
+        u = (mix(base + np.uint64(len(drawn))) >> np.uint64(12)) * 2.0**-52
+        edge = lattices.edge[node]
+        later = np.flatnonzero(u >= lattices.reach[edge])
+        while len(later):
+            edge[later] += 1
+            later = later[u[later] >= lattices.reach[edge[later]]]
+        drawn.append((at, lattices.token[edge]))
+        count[at] += 1
+        node = lattices.source[edge]
+        more = node != first
+        at, node, first, base = at[more], node[more], first[more], base[more]
     last = np.cumsum(count) - 1
     ids = np.empty(int(count.sum()), np.int32)
     for back, (at, token) in enumerate(drawn):
         ids[last[at] - back] = token
-    return ids, np.append(0, np.cumsum(count))[np.searchsorted(starts, offsets)]
+    return ids, np.append(0, np.cumsum(count))[text_first]
+
+
+def decode(vocabulary: Vocabulary, ids: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The text that each range of ids between two offsets spells, without the space in front."""
+    spelled = vocabulary.raw.take(ids)
+    ends = np.frombuffer(spelled.buffers()[1], np.int64)[spelled.offset :][offsets] if len(ids) else np.zeros(len(offsets), np.int64)
+    rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), spelled.buffers()[2] or pa.py_buffer(b"")])
+    return pc.utf8_slice_codeunits(rows.cast(pa.large_string()), 1)
 
 
-def sample_pieces(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
+def sample_pieces(docs: DataFrame, model: str, seed: int = 0, verify: bool = False) -> DataFrame:
     """All columns of ``docs`` and ``pieces``, the ids of one sampled segmentation of ``text``.
 
     Each text, after the space that the vocabulary expects in front, is cut
@@ -171,21 +223,26 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
     a piece are spelled in byte pieces. The random numbers derive from
     ``seed`` and ``doc_id`` alone, so any run and partitioning gives the same
     ids, and rows that are equal get equal ids. A null text counts as empty,
-    which is a single space piece. A column ``pieces`` is replaced.
+    which is a single space piece. With ``verify``, column ``lossless`` says
+    whether the ids decode to the text. Columns of these names are replaced.
     """
-    docs = docs.drop("pieces")
+    docs = docs.drop("pieces", *["lossless"] * verify)
     names = docs.columns
+    added = [T.StructField("pieces", T.ArrayType(T.IntegerType())), *[T.StructField("lossless", T.BooleanType())] * verify]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(model)
+        lattices = Lattices(load_vocabulary(model))
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, offsets = sample(vocabulary, part.column("text"), part.column(len(names)).to_numpy(), seed)
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], [*names, "pieces"])
+                texts = part.column("text")
+                ids, offsets = sample(lattices, texts, part.column(len(names)).to_numpy(), seed)
+                new = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))]
+                if verify:
+                    new.append(pc.equal(decode(lattices.vocabulary, pa.array(ids), offsets), pc.fill_null(texts.cast(pa.large_string()), "")))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*names, *(field.name for field in added)])
 
-    keyed = docs.withColumn("row key", F.xxhash64("doc_id"))
-    return keyed.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
+    keyed = docs.withColumn("key of " + " ".join(names), F.xxhash64("doc_id"))
+    return keyed.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
 def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
@@ -193,14 +250,11 @@ def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
     rows = rows.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = load_vocabulary(model).raw
+        vocabulary = load_vocabulary(model)
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(raw.__getitem__, ids))[1:].decode() for ids in _id_lists(batch.column("pieces"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            pieces = batch.column("pieces")
+            offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
+            texts = pc.if_else(pieces.is_valid(), decode(vocabulary, pieces.flatten(), offsets), None).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
-
-
-def _id_lists(column: pa.ListArray) -> Iterator[list[int] | None]:
-    for item in column:
-        yield item.values.to_pylist() if item.is_valid else None

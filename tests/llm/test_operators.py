@@ -98,6 +98,9 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark):
     assert all((r.text or "") == r.decoded for r in coded)
     again = piece_sampling.sample_pieces(documents(spark).repartition(5), model).collect()
     same_rows([(r.doc_id, r.text, r.pieces) for r in again], [(r.doc_id, r.text, r.pieces) for r in coded])
+    verified = piece_sampling.sample_pieces(documents(spark).withColumn("row key", F.lit(1)), model, verify=True).collect()
+    assert all(r.lossless for r in verified)
+    same_rows([(r.doc_id, r.text, r.pieces) for r in verified], [(r.doc_id, r.text, r.pieces) for r in coded])
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert library.decode(next(r.pieces for r in coded if r.doc_id == 2)) == dict(TEXTS)[2]
 
@@ -105,7 +108,7 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark):
 def test_sampled_pieces_follow_the_weights():
     vocabulary = piece_sampling.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     n, text = 40_000, b" the"
-    ids, offsets = piece_sampling.sample(vocabulary, pa.array(["the"] * n), np.arange(n), 0)
+    ids, offsets = piece_sampling.sample(piece_sampling.Lattices(vocabulary), pa.array(["the"] * n), np.arange(n), 0)
     found = Counter(tuple(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:], strict=False))
     by_text = {raw: i for i, raw in enumerate(vocabulary.raw) if i > 258}
 
