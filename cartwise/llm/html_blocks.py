@@ -5,15 +5,19 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
+#: Attributes as a browser reads them: a quote opens a value only after "=". Nothing is read twice, and an open end reaches to the end of the page.
+_ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?!svg(?=[\s/]){_ATTRIBUTES}(?<=/)>)(script|style|noscript|template|title|textarea|select|svg|iframe)(?=[\s/>]|\Z){_ATTRIBUTES}(?:>|\Z)"
+    r".*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -23,6 +27,9 @@ _VOID = set("area base col embed hr img input link meta source track wbr br para
 #: Tags whose start ends an open paragraph or item of the same level.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Open tags at most; those nested deeper count as neighbours.
+DEPTH = 128
+
 PATH_CELLS, WORD_CELLS = 128, 32
 FEATURES = PATH_CELLS + WORD_CELLS + 5
 
@@ -47,7 +54,7 @@ def read_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(tuple(name for _, names in stack for name in names), text, min(linked, len(text))))
+            blocks.append(Block(stack[-1][1] if stack else (), text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -76,8 +83,9 @@ def read_blocks(page: str | None) -> list[Block]:
         while stack and (stack[-1][0] == "p" or stack[-1][0] in _SIBLINGS.get(tag, ())):
             stack.pop()
         if tag not in _VOID:
+            del stack[DEPTH - 1 :]
             names = re.findall(r"[a-z]+", " ".join("".join(x) for x in _NAMES.findall(token[4])).lower()) if token[4] else []
-            stack.append((tag, (tag, *("." + n for n in names))))
+            stack.append((tag, (*(stack[-1][1] if stack else ()), tag, *("." + n for n in names))))
     parts.append(page[at:])
     end_block()
     return blocks
@@ -104,8 +112,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             for depth, name in enumerate(reversed(path)):
                 row[_cell(name, PATH_CELLS)] += 1 / (1 + 0.1 * depth)
         x[i, :PATH_CELLS] = paths[path]
-        words = text[:400].lower().split()
-        for word in words:
-            x[i, PATH_CELLS + _cell(word, WORD_CELLS)] += 1 / len(words)
+        words = Counter(text.lower().split())
+        for word, count in words.items():
+            x[i, PATH_CELLS + _cell(word, WORD_CELLS)] += count / words.total()
         x[i, -5:] = np.log1p(len(text)) / 5, linked / len(text), min(1, 10 * sum(map(text.count, ".,;!?")) / len(text)), i / len(blocks), 1
     return x

@@ -1,5 +1,6 @@
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -8,10 +9,11 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwise.llm import compression_quality, decontamination, html_text, piece_sampling, private_data, quality_rules, repeated_passages, simhash, token_counts, token_files
-from cartwise.llm.html_blocks import read_blocks
+from cartwise.llm.html_blocks import block_features, read_blocks
 from cartwise.llm.jobs import tokenizer_file
 from tests.llm.rows import PASSAGE, TEXTS, documents, words
 
@@ -284,3 +286,31 @@ def test_empty_tables(spark, scratch):
     results = [repeated_passages.remove_repeated(docs), simhash.near_duplicates(docs), quality_rules.apply_rules(docs), private_data.sanitise(docs), piece_sampling.sample_pieces(docs, model)]
     results += [token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), f"{scratch}/counts"), token_files.read_token_digests(spark, f"{scratch}/none")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ('<p title="5" tall">Hello</p>', ["Hello"]),
+        ("<p title=it's>One</p><p>Two isn't</p>", ["One", "Two isn't"]),
+        ("a<svg width=1 />b<svg><path/></svg >c", ["a", "bc"]),
+        ("<script>x</scripty></script foo>seen<!-->too<!-- not --!>", ["seentoo"]),
+        ("1 < 2 <3 <b", ["1 < 2 <3"]),
+        (None, []),
+    ],
+)
+def test_broken_tags_are_read_as_a_browser_does(page, texts):
+    assert [b.text for b in read_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("piece", ['<a href="x ', "<a href='x", "<script ", "<!--", "</x ", "<svg /", "<p class=", "<div>"])
+def test_many_broken_tags_take_linear_time(piece):
+    started = time.process_time()
+    read_blocks(piece * 100_000)
+    assert time.process_time() - started < 5
+
+
+def test_every_word_of_a_long_block_counts():
+    start = "word " * 200
+    one, other = (block_features(read_blocks(start + end))[0] for end in ("alpha " * 50, "omega " * 50))
+    assert (one != other).any()
