@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import audiences as A
 from cartwise.operators import baskets as B
+from cartwise.operators import name_matching, neighbours
 from cartwise.operators import reports as Rep
 from cartwise.operators import rules as R
 from cartwise.operators import scoring as S
@@ -441,3 +442,13 @@ def order_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_model(spark, data_dir).rules
+
+
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer, the ten others with the most similar interests."""
+    return neighbours.similar_customers(_model(spark, data_dir).vectors, most=10)
+
+
+def match_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product that every unknown item name most likely means, where one is within two edits."""
+    return name_matching.match_names(unknown_basket_products(spark, data_dir), product_taxonomy(spark, data_dir))
