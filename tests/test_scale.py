@@ -15,3 +15,10 @@ def test_predictions_broadcast_the_rules_not_the_baskets(spark):
     found = R.basket_rule_predictions(sets, rules)
     assert "BuildRight" in _plan(found) and "BuildLeft" not in _plan(found)
     assert {r.basket_id: r.prediction for r in found.collect()} == {1: ["c"], 2: ["b"]}
+
+
+def test_itemsets_of_long_baskets_match_a_plain_count(spark):
+    baskets = [[f"i{k:02d}" for k in range(60) if (k * k + b) % 3] for b in range(40)]
+    found = R._itemsets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), 0.99).collect()
+    assert {(tuple(r.itemset), r.freq) for r in found} == {((i,), 40) for i in sorted(set.intersection(*map(set, baskets)))}
+    assert R._larger([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
