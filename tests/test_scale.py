@@ -22,3 +22,11 @@ def test_itemsets_of_long_baskets_match_a_plain_count(spark):
     found = R._itemsets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), 0.99).collect()
     assert {(tuple(r.itemset), r.freq) for r in found} == {((i,), 40) for i in sorted(set.intersection(*map(set, baskets)))}
     assert R._larger([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
+
+
+def test_product_pairs_are_shuffled_by_number(spark):
+    rows = [(b, 1, p, "s", "c") for b in range(3) for p in ("tea", "milk")]
+    found = R.companions(spark.createDataFrame(rows, "basket_id long, customer_id long, product string, subclass string, class string"))
+    assert {(r.product, r.companion, r.pair_count) for r in found.collect()} == {("tea", "milk", 3), ("milk", "tea", 3)}
+    numbers = spark.createDataFrame([([1, 2],), ([1, 2],), ([2],)], "items array<long>")
+    assert {tuple(r) for r in R.sorted_pairs(numbers, "long").collect()} == {(1, 1, 2), (1, 2, 2), (2, 2, 3)}
