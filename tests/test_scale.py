@@ -1,7 +1,11 @@
 """Plans that must not move or broadcast what grows with the baskets."""
 
+import os
+
+import pytest
 
 from cartwise.operators import rules as R
+from cartwise.plans import jobs
 from cartwise.session import stage_table
 
 
@@ -30,3 +34,10 @@ def test_product_pairs_are_shuffled_by_number(spark):
     assert {(r.product, r.companion, r.pair_count) for r in found.collect()} == {("tea", "milk", 3), ("milk", "tea", 3)}
     numbers = spark.createDataFrame([([1, 2],), ([1, 2],), ([2],)], "items array<long>")
     assert {tuple(r) for r in R.sorted_pairs(numbers, "long").collect()} == {(1, 1, 2), (1, 2, 2), (2, 2, 3)}
+
+
+@pytest.mark.parametrize("table", ["diversified"])
+def test_products_of_a_customer_are_not_moved_between_tasks(spark, data_root, table):
+    plan = _plan(getattr(jobs._model(spark, os.path.join(data_root, "sf0.001")), table))
+    top = plan[: plan.index("BroadcastHashJoin [subclass")]  # what follows the join with the products
+    assert "Exchange" not in top
