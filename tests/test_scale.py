@@ -36,7 +36,7 @@ def test_product_pairs_are_shuffled_by_number(spark):
     assert {tuple(r) for r in R.sorted_pairs(numbers, "long").collect()} == {(1, 1, 2), (1, 2, 2), (2, 2, 3)}
 
 
-@pytest.mark.parametrize("table", ["candidates", "diversified"])
+@pytest.mark.parametrize("table", ["candidates", "ranked", "diversified"])
 def test_products_of_a_customer_are_not_moved_between_tasks(spark, data_root, table):
     plan = _plan(getattr(jobs._model(spark, os.path.join(data_root, "sf0.001")), table))
     top = plan[: plan.index("BroadcastHashJoin [subclass")]  # what follows the join with the products
