@@ -17,15 +17,20 @@ from cartwise.llm.words import mix, range_hashes, slices, text_bytes
 
 _loaded: dict = {}
 
-#: Bytes of new strings whose paths are laid out at once, which bounds a task's memory. A longer string is handled alone.
-BLOCK_BYTES = 1 << 18
+#: Bytes of text sampled at once, which bounds a task's memory. A longer text is handled alone.
+PART_BYTES = 1 << 19
+#: Bytes of new strings whose paths are laid out at once. A longer string is handled alone.
+BLOCK_BYTES = 1 << 16
 #: Edges that a task remembers before it starts afresh.
-KEPT_EDGES = 3_000_000
+KEPT_EDGES = 1_500_000
 
 
 @dataclass
 class Vocabulary:
-    """Pieces as a byte trie: ``step[node, byte]`` is the next node, ``piece[node]`` the id that ends there or -1."""
+    """Pieces as a byte trie: ``step[node, byte]`` is the next node, ``piece[node]`` the id that ends there or -1.
+
+    Nodes that lead on come first; the others need no row in ``step``.
+    """
 
     step: np.ndarray
     piece: np.ndarray
@@ -52,11 +57,9 @@ def load_vocabulary(path: str) -> Vocabulary:
         log_weight = np.full(n, -np.log(n + 2.0))
         ranked = sorted(normal, key=lambda i: -model.get_score(i))
         log_weight[ranked] = -np.log(np.arange(len(ranked)) + 2.0)
-        nodes: dict[bytes, int] = {b"": 0}
-        for i in normal:
-            for k in range(1, len(raw[i]) + 1):
-                nodes.setdefault(raw[i][:k], len(nodes))
-        step = np.zeros((len(nodes), 256), np.int32)
+        inner = dict.fromkeys([b"", *(raw[i][:k] for i in normal for k in range(1, len(raw[i])))])
+        nodes = {text: k for k, text in enumerate(inner | dict.fromkeys(raw[i] for i in normal))}
+        step = np.zeros((len(inner), 256), np.int32)
         for text, node in nodes.items():
             if text:
                 step[nodes[text[:-1]], text[-1]] = node
@@ -89,7 +92,7 @@ def build_lattice(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray,
         hit = ids >= 0
         found.append((at[hit], np.full(hit.sum(), length), ids[hit]))
         spelled[at[hit][char[at[hit]] == length]] = True
-        more = at + length < stop[at]
+        more = (at + length < stop[at]) & (node < len(vocabulary.step))
         at, node = at[more], node[more]
     lone = ~spelled  # characters without a piece are spelled in bytes
     for k in range(4):
@@ -232,14 +235,18 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0, verify: bool = Fal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = Lattices(load_vocabulary(model))
+        release = pa.system_memory_pool().release_unused  # else the process keeps what its largest arrays took, even between tasks
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 texts = part.column("text")
                 ids, offsets = sample(lattices, texts, part.column(len(names)).to_numpy(), seed)
                 new = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))]
                 if verify:
                     new.append(pc.equal(decode(lattices.vocabulary, pa.array(ids), offsets), pc.fill_null(texts.cast(pa.large_string()), "")))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*names, *(field.name for field in added)])
+            release()
+        lattices.clear()
+        release()
 
     keyed = docs.withColumn("key of " + " ".join(names), F.xxhash64("doc_id"))
     return keyed.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))

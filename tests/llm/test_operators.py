@@ -107,6 +107,11 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark):
     assert library.decode(next(r.pieces for r in coded if r.doc_id == 2)) == dict(TEXTS)[2]
 
 
+def test_only_pieces_that_go_on_take_room_in_the_trie():
+    vocabulary = piece_sampling.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    assert vocabulary.step.any(axis=1).all() and len(vocabulary.step) < len(vocabulary.piece)
+
+
 def test_sampled_pieces_follow_the_weights():
     vocabulary = piece_sampling.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     n, text = 40_000, b" the"
