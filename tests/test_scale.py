@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cartwise.operators import rules as R
+from cartwise.operators import scoring as S
 from cartwise.plans import jobs
 from cartwise.session import stage_table
 
@@ -41,3 +42,17 @@ def test_products_of_a_customer_are_not_moved_between_tasks(spark, data_root, ta
     plan = _plan(getattr(jobs._model(spark, os.path.join(data_root, "sf0.001")), table))
     top = plan[: plan.index("BroadcastHashJoin [subclass")]  # what follows the join with the products
     assert "Exchange" not in top
+
+
+def test_products_of_a_customer_stay_in_their_task_with_a_large_catalogue(spark):
+    scores = spark.createDataFrame([(1, "tea", 0.5, ["green"]), (2, "tea", 0.25, None)], "customer_id long, subclass string, score double, bought array<string>")
+    products = spark.createDataFrame([("green", "tea", "drinks"), ("black", "tea", "drinks")], "product string, subclass string, class string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")  # any catalogue is larger
+    try:
+        ranked = S.rank_products(S.exclude_purchased(S.cosine_scores(scores.repartition(3, "customer_id"), products)))
+        assert _plan(ranked).count("Exchange hashpartitioning") == 1
+        assert {(r.customer_id, r.rank, r.product) for r in ranked.collect()} == {(1, 1, "black"), (2, 1, "black"), (2, 2, "green")}
+    finally:
+        spark.conf.set(limit, before)
