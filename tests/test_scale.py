@@ -1,12 +1,14 @@
 """Plans that must not move or broadcast what grows with the baskets."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
 from cartwise.operators import rules as R
 from cartwise.operators import scoring as S
 from cartwise.plans import jobs
+from cartwise.plans.model import BasketModel, RecommenderParams
 from cartwise.session import stage_table
 
 
@@ -56,3 +58,19 @@ def test_products_of_a_customer_stay_in_their_task_with_a_large_catalogue(spark)
         assert {(r.customer_id, r.rank, r.product) for r in ranked.collect()} == {(1, 1, "black"), (2, 1, "black"), (2, 2, "green")}
     finally:
         spark.conf.set(limit, before)
+
+
+def test_few_subclasses_of_a_customer_are_ranked(spark):
+    names = [(f"s{i:02d}", f"c{i // 10}") for i in range(40)]
+    taxonomy = spark.createDataFrame([(f"{s}-{n}", s, c) for s, c in names for n in "ab"], "product string, subclass string, class string")
+    rows = [(b, b, f"{s}-a", s, c) for b in range(3) for s, c in names[b::2]] + [(9, 0, "s00-b", "s00", "c0")]
+    items = spark.createDataFrame(rows, "basket_id long, customer_id long, product string, subclass string, class string")
+    model = BasketModel(items, taxonomy, replace(RecommenderParams(), use_rules=False, list_size=5))
+    assert model.positives.count() == 120  # each customer scores above zero everywhere
+    prefixes = S.purchase_prefix(model.history, model.slots)
+    few = S.leading_subclasses(model.vectors, prefixes, model.weights, model.fillers, model.slots, 1, 2)
+    assert few.count() < 100
+    assert few.filter("subclass = 's00' and customer_id = 0").isEmpty()  # bought out
+    listed = {tuple(r)[:3] for r in model.recommendations.select("customer_id", "rank", "product").collect()}
+    full = model.diversified.filter("accepted_rank <= 5").select("customer_id", "accepted_rank", "product")
+    assert listed == {tuple(r) for r in full.collect()} and len(listed) == 15
