@@ -74,3 +74,12 @@ def test_few_subclasses_of_a_customer_are_ranked(spark):
     listed = {tuple(r)[:3] for r in model.recommendations.select("customer_id", "rank", "product").collect()}
     full = model.diversified.filter("accepted_rank <= 5").select("customer_id", "accepted_rank", "product")
     assert listed == {tuple(r) for r in full.collect()} and len(listed) == 15
+
+
+def test_explained_terms_stay_with_their_customer(spark):
+    vectors = stage_table(spark.createDataFrame([(1, "tea", 2.0), (1, "milk", 1.0)], "customer_id long, subclass string, value double"))
+    weights = stage_table(spark.createDataFrame([("tea", "tea", 1.0), ("tea", "milk", 0.5)], "subclass string, dimension string, weight double"))
+    lists = stage_table(spark.createDataFrame([(1, 1, "green", "tea")], "customer_id long, rank int, product string, subclass string"))
+    found = S.explain_recommendations(lists, vectors, weights.repartition(2))
+    assert "ResolvedHint (strategy=broadcast)" in found._jdf.queryExecution().analyzed().toString()
+    assert [(r.top_dimension, r.contribution) for r in found.collect()] == [("tea", 0.8)]
