@@ -83,3 +83,12 @@ def test_explained_terms_stay_with_their_customer(spark):
     found = S.explain_recommendations(lists, vectors, weights.repartition(2))
     assert "ResolvedHint (strategy=broadcast)" in found._jdf.queryExecution().analyzed().toString()
     assert [(r.top_dimension, r.contribution) for r in found.collect()] == [("tea", 0.8)]
+
+
+def test_unpurchased_products_need_no_shuffle_of_the_grid(spark, data_root):
+    model = jobs._model(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(model.candidates)
+    assert "Exchange hashpartitioning" not in plan[: plan.index("MapInArrow")]  # from there on, rows are customers times subclasses
+    bought = {(r.customer_id, r.product) for r in model.history.collect()}
+    everything = {(r.customer_id, r.product) for r in model.cosine_scores.select("customer_id", "product").collect()}
+    assert {(r.customer_id, r.product) for r in model.candidates.select("customer_id", "product").collect()} == everything - bought
