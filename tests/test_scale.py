@@ -92,3 +92,14 @@ def test_unpurchased_products_need_no_shuffle_of_the_grid(spark, data_root):
     bought = {(r.customer_id, r.product) for r in model.history.collect()}
     everything = {(r.customer_id, r.product) for r in model.cosine_scores.select("customer_id", "product").collect()}
     assert {(r.customer_id, r.product) for r in model.candidates.select("customer_id", "product").collect()} == everything - bought
+
+
+def test_pairs_of_few_items_are_counted_in_one_table(spark, monkeypatch):
+    rows = [(1, ["a", "b", "c"]), (2, ["a", "b"]), (3, ["b", "rare"])]
+    sets = stage_table(spark.createDataFrame(rows, "basket_id long, subclasses array<string>"))
+    found = R.cooccurrence(sets, {R.SUBCLASS: R.F.lit(2)})
+    assert _plan(found).count("MapInArrow") == 1  # not once more for the pairs turned round
+    want = {("subclass", "a", "a", 2), ("subclass", "b", "b", 3), ("subclass", "a", "b", 2), ("subclass", "b", "a", 2)}
+    assert {tuple(r) for r in found.collect()} == want
+    monkeypatch.setattr(R, "TABLE_ITEMS", 1)
+    assert {tuple(r) for r in R.cooccurrence(sets, {R.SUBCLASS: R.F.lit(2)}).collect()} == want
