@@ -42,3 +42,10 @@ def test_purchase_sequences_match_a_plain_count(spark):
     found = rules.purchase_sequences(purchases, 0.1)
     assert {tuple(r.sequence): (r.customers, r.support, r.confidence) for r in found.collect()} == want
     assert rules.purchase_sequences(purchases.limit(0)).count() == 0
+
+
+def test_many_subclasses_at_one_moment_make_no_more_sequences(spark):
+    rows = [(c, f"s{i:02d}", 1) for c in range(5) for i in range(24)] + [(c, "later", 2) for c in range(5)]
+    purchases = spark.createDataFrame(rows, "customer_id long, subclass string, at int").selectExpr("customer_id", "subclass", "timestamp_seconds(at) AS event_ts")
+    found = {(*r.sequence, r.customers, r.confidence) for r in rules.purchase_sequences(purchases, 0.5).collect()}
+    assert found == {(f"s{i:02d}", "later", 5, 1.0) for i in range(24)}
