@@ -86,3 +86,10 @@ def test_audiences_with_ties_and_keen_buyers(spark, monkeypatch):
         open_ = [(-v, c) for c, s, v in scores if s == subclass and v > 1e-9 and (c, product) not in bought]
         want += [(product, i, c, -v) for i, (v, c) in enumerate(sorted(open_)[:12], 1)]
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_profiles_from_one_task_are_grouped_by_many(spark):
+    rows = [(i, [float(i % 4), 1.0]) for i in range(200)]
+    profiles = spark.createDataFrame(rows, "customer_id long, vector array<double>").coalesce(1)
+    found = segments.customer_segments(profiles, k=4, starts=1)
+    assert found.rdd.getNumPartitions() > 1 and found.select("segment").distinct().count() == 4
